@@ -13,7 +13,9 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from textlab.functions import text as T
 from textlab.operators import features as feat
 from textlab.operators.optim import fit_linear
 
@@ -80,7 +82,6 @@ def top_features(model: LinearTextModel, n: int = 20) -> DataFrame:
     c = model.coefficients.select("term", "coefficient")
     up = c.orderBy(F.desc("coefficient"), "term").limit(n)
     down = c.orderBy("coefficient", "term").limit(n)
-    from pyspark.sql.window import Window
 
     def ranked(df, direction, order):
         return df.select(
@@ -176,3 +177,47 @@ def fit_squared_hinge_svm(
     """Linear SVM: minimize 0.5(|w|^2 + b^2) + C sum max(0, 1 - y m)^2."""
     res = fit_linear(_vectors(ts, label_col), ts.n_terms, "squared_hinge", C, True, label_col, max_iter)
     return LinearTextModel(ts.tfidf, _coefficients(ts, res.weights).checkpoint(), res.intercept, "linear_svm")
+
+
+LEARNERS = {
+    "naive_bayes": lambda ts, **kw: fit_naive_bayes(ts, **kw),
+    "logistic": lambda ts, **kw: fit_logistic(ts, **kw),
+    "linear_svm": lambda ts, **kw: fit_squared_hinge_svm(ts, **kw),
+}
+
+
+@dataclass
+class TextPipeline:
+    """Cleaning, TF-IDF and a linear learner as one unit, fitted on training rows only.
+
+    ``fit`` takes raw ``id, text, label`` rows; the fitted model's ``predict``
+    takes raw rows too, so cleaning is applied the same way on both sides.
+    """
+
+    learner: str = "linear_svm"
+    stop_words: tuple[str, ...] = ()
+    min_df: int = 5
+    max_features: int | None = 50_000
+    ngram_max: int = 2
+    dedup: bool = True
+    params: dict | None = None
+
+    def fit(self, docs: DataFrame, id_col: str = "essay_id", text_col: str = "text") -> "FittedTextPipeline":
+        from textlab.operators.prepare import first_per_clean_text
+
+        clean = docs.withColumn("clean_text", T.clean_text(text_col))
+        if self.dedup:
+            clean = first_per_clean_text(clean, id_col)
+        ts = training_set(clean, self.stop_words, id_col, min_df=self.min_df,
+                          max_features=self.max_features, ngram_max=self.ngram_max)
+        return FittedTextPipeline(LEARNERS[self.learner](ts, **(self.params or {})))
+
+
+@dataclass
+class FittedTextPipeline:
+    model: LinearTextModel
+
+    def predict(self, docs: DataFrame, id_col: str = "essay_id", text_col: str = "text",
+                keep: tuple[str, ...] = ()) -> DataFrame:
+        clean = docs.withColumn("clean_text", T.clean_text(text_col))
+        return self.model.margins(clean, id_col, "clean_text", keep)

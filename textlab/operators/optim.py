@@ -17,6 +17,8 @@ import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from textlab.session import ship_by_value
+
 
 def _pack(rows):
     labels, indptr, indices, values = [], [0], [], []
@@ -182,3 +184,6 @@ def fit_linear(
     finally:
         blocks.unpersist()
     return FitResult(x[:-1], float(x[-1]), float(fx), float(np.max(np.abs(g))), it)
+
+
+ship_by_value(__name__)

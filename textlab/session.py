@@ -47,3 +47,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, under the shared folder."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{shared_folder(spark)}/textlab/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's functions to Python workers inside the task closures.
+
+    Workers then need only PySpark, NumPy and pandas installed, not this package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
