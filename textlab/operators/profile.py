@@ -17,7 +17,12 @@ from pyspark.sql.window import Window
 from textlab.functions import text as T
 from textlab.functions.numeric import percent, round_half_even
 
-CLASS_NAME = F.when(F.col("label") == 0, "human").when(F.col("label") == 1, "ai")
+
+
+def class_name(label: str = "label"):
+    """'human' for class 0, 'ai' for class 1."""
+    return F.when(F.col(label) == 0, "human").when(F.col(label) == 1, "ai")
+
 STATISTICS = ("count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
@@ -57,7 +62,7 @@ def class_distribution(df: DataFrame, decimals: int = 2) -> DataFrame:
     counts = df.groupBy("label").agg(F.count(F.lit(1)).alias("count"))
     total = F.sum("count").over(Window.partitionBy())
     return counts.select(
-        "label", CLASS_NAME.alias("class_name"), "count", percent(F.col("count"), total, decimals).alias("proportion_percent")
+        "label", class_name().alias("class_name"), "count", percent(F.col("count"), total, decimals).alias("proportion_percent")
     )
 
 
@@ -193,6 +198,6 @@ def top_terms_by_class(counts: DataFrame, vocab: DataFrame, n: int = 20) -> Data
     w = Window.partitionBy("label").orderBy(F.desc("frequency"), "term")
     ranked = freq.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select(
-        "label", CLASS_NAME.alias("class_name"), F.col("rank").cast("int"), F.col("term").alias("word"),
+        "label", class_name().alias("class_name"), F.col("rank").cast("int"), F.col("term").alias("word"),
         F.col("frequency").cast("long"),
     )
