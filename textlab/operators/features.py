@@ -26,9 +26,30 @@ from textlab.operators.prepare import dense_positions
 BROADCAST_TERMS = 2_000_000
 
 
+def task_count(spark) -> int:
+    """Partitions for document-level work: at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def by_document(df: DataFrame, id_col: str = "essay_id") -> DataFrame:
-    """Hash-partition documents by id so per-document aggregates need no exchange."""
-    return df.repartition(id_col)
+    """Hash-partition documents by id so per-document aggregates need no exchange.
+
+    The partition count is fixed, so adaptive execution keeps one task per core
+    for the text work; on input already partitioned this way the exchange is
+    planned away.
+    """
+    return df.repartition(task_count(df.sparkSession), id_col)
+
+
+def spread(df: DataFrame, id_col: str = "essay_id") -> DataFrame:
+    """Hash-partition by id only when the input has fewer splits than cores.
+
+    A small corpus stored as one row group reads as a single task, which would
+    run all text work on one core; a large corpus is left as it is read.
+    """
+    if df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism:
+        return df
+    return by_document(df, id_col)
 
 
 def term_counts(
@@ -129,7 +150,18 @@ def fit_tfidf(
 ) -> TfidfModel:
     """Learn vocabulary and idf from training documents only."""
     counts = term_counts(docs, stop_words, id_col, clean_col, (), ngram_max)
-    n_docs = docs.count()
+    return fit_tfidf_counts(counts, docs.count(), stop_words, min_df, max_features, ngram_max)
+
+
+def fit_tfidf_counts(
+    counts: DataFrame,
+    n_docs: int,
+    stop_words: Sequence[str] = (),
+    min_df: int = 5,
+    max_features: int | None = 50_000,
+    ngram_max: int = 2,
+) -> TfidfModel:
+    """Vocabulary and idf from term counts already made; ``n_docs`` counts every document."""
     vocab = with_idf(fit_vocabulary(counts, min_df, max_features), n_docs).checkpoint()
     return TfidfModel(vocab, n_docs, sorted(set(stop_words)), ngram_max, min_df, max_features)
 

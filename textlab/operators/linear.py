@@ -11,6 +11,7 @@ import json
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -116,9 +117,16 @@ def training_set(
     max_features: int | None = 50_000,
     ngram_max: int = 2,
 ) -> TrainingSet:
-    """Fit vocabulary and idf on ``docs`` and weight them; the weights are checkpointed."""
-    tfidf = feat.fit_tfidf(docs, stop_words, id_col, clean_col, min_df, max_features, ngram_max)
-    weights = tfidf.transform(docs, id_col, clean_col, keep=(label_col,)).checkpoint()
+    """Fit vocabulary and idf on ``docs`` and weight them.
+
+    Term counts are made once and checkpointed; the vocabulary and the weights
+    both read them, and the weights are checkpointed for the learners.
+    """
+    docs = docs.select(id_col, label_col, clean_col).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = feat.term_counts(docs, stop_words, id_col, clean_col, (label_col,), ngram_max).checkpoint()
+    n_docs = docs.count()
+    tfidf = feat.fit_tfidf_counts(counts, n_docs, stop_words, min_df, max_features, ngram_max)
+    weights = tfidf.weights(counts, id_col, keep=(label_col,)).checkpoint()
     return TrainingSet(tfidf, weights, docs.select(id_col, label_col), tfidf.size)
 
 

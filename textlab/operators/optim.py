@@ -10,12 +10,14 @@ because MLlib has no squared-hinge loss.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from textlab.session import ship_by_value
 
@@ -38,11 +40,24 @@ def _pack(rows):
     )
 
 
+# Nonzeros per block: enough work per task that a pass is not dominated by task
+# start-up; at least half the cores get a block.
+BLOCK_NONZEROS = 4_000_000
+
+
 def pack_rows(vectors: DataFrame, label_col: str = "label", partitions: int | None = None):
-    """Cache ``label, indices, values`` rows as CSR blocks (y in {-1, +1})."""
+    """Cache ``label, indices, values`` rows as CSR blocks (y in {-1, +1}).
+
+    Without ``partitions`` the rows are coalesced (no shuffle) to about
+    ``BLOCK_NONZEROS`` nonzeros per block.
+    """
     rows = vectors.select(label_col, "indices", "values")
-    if partitions is not None:
-        rows = rows.coalesce(partitions)
+    if partitions is None:
+        nnz = rows.agg(F.sum(F.size("indices"))).first()[0] or 0
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        wanted = max(math.ceil(nnz / BLOCK_NONZEROS), cores // 2, 1)
+        partitions = min(rows.rdd.getNumPartitions(), wanted)
+    rows = rows.coalesce(partitions)
     return rows.rdd.mapPartitions(_pack).persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -95,13 +110,14 @@ class FitResult:
     iterations: int
 
 
-def minimize_lbfgs(f: Callable, x0: np.ndarray, max_iter: int = 1000, gtol: float = 1e-9, memory: int = 10):
+def minimize_lbfgs(f: Callable, x0: np.ndarray, max_iter: int = 1000, gtol: float = 1e-9, memory: int = 30):
     """L-BFGS with a backtracking Armijo line search; ``f`` returns (value, gradient)."""
     x = x0.copy()
     fx, g = f(x)
     s_hist: list[np.ndarray] = []
     y_hist: list[np.ndarray] = []
     it = 0
+    stalled = 0
     for it in range(1, max_iter + 1):
         if np.max(np.abs(g)) <= gtol:
             break
@@ -132,6 +148,10 @@ def minimize_lbfgs(f: Callable, x0: np.ndarray, max_iter: int = 1000, gtol: floa
             fn, gn = f(xn)
             if fn <= fx + 1e-4 * step * slope or step < 1e-20:
                 break
+            # Near the optimum the objective stops resolving differences; a step
+            # that keeps the value and shrinks the gradient still makes progress.
+            if fn - fx <= 1e-12 * max(1.0, abs(fx)) and np.max(np.abs(gn)) < np.max(np.abs(g)):
+                break
             step *= 0.5
         s, yv = xn - x, gn - g
         if yv.dot(s) > 1e-16 * max(1.0, s.dot(s)):
@@ -140,9 +160,10 @@ def minimize_lbfgs(f: Callable, x0: np.ndarray, max_iter: int = 1000, gtol: floa
             if len(s_hist) > memory:
                 s_hist.pop(0)
                 y_hist.pop(0)
-        done = abs(fx - fn) <= 1e-16 * max(1.0, abs(fx)) and np.max(np.abs(gn)) <= 1e3 * gtol
+        no_gain = fx - fn <= 1e-14 * max(1.0, abs(fx)) and np.max(np.abs(gn)) >= np.max(np.abs(g))
+        stalled = stalled + 1 if no_gain else 0
         x, fx, g = xn, fn, gn
-        if done:
+        if stalled >= 5:
             break
     return x, fx, g, it
 
@@ -155,7 +176,7 @@ def fit_linear(
     penalize_intercept: bool = False,
     label_col: str = "label",
     max_iter: int = 1000,
-    gtol: float = 1e-9,
+    gtol: float = 1e-8,
     partitions: int | None = None,
 ) -> FitResult:
     """Minimize 0.5*|w|^2 (+ 0.5*b^2) + C * sum(loss) over the rows of ``vectors``."""

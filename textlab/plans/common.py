@@ -11,7 +11,10 @@ from textlab.sources.tables import read_stop_words, read_table
 
 
 def essays(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "essays")
+    """The raw essays, spread over the cores when the files give too few splits."""
+    from textlab.operators.features import spread
+
+    return spread(read_table(spark, folder, "essays"))
 
 
 def usable(spark: SparkSession, folder: str) -> DataFrame:
