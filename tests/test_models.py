@@ -111,3 +111,20 @@ def test_pipeline_ignores_test_texts(spark):
     assert fitted.predict(test1).first().prediction == 1
     assert fitted.predict(test2).first().prediction == 0
     assert coef == sorted(tuple(r) for r in fitted.model.coefficients.collect())
+
+
+def test_models_scored_together_match_one_at_a_time(spark):
+    ts = _training(spark)
+    fitted = LM.fit_all(ts)
+    test = spark.createDataFrame(
+        [(11, "alpha delta", 1), (12, "unknown words only", 0), (13, "", 0), (14, "alpha alpha beta", 1)],
+        "essay_id long, clean_text string, label int",
+    )
+    together = {(r.model, r.essay_id): (r.label, r.margin, r.prediction)
+                for r in LM.score_models(fitted, test, keep=("label",)).collect()}
+    assert len(together) == 3 * 4
+    for name, model in fitted.items():
+        for r in model.margins(test, keep=("label",)).collect():
+            label, margin, prediction = together[(name, r.essay_id)]
+            assert label == r.label and prediction == r.prediction
+            assert abs(margin - r.margin) < 1e-9

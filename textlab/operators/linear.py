@@ -8,6 +8,7 @@ features and saving are shared.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql.window import Window
 
 from textlab.functions import text as T
 from textlab.operators import features as feat
-from textlab.operators.optim import fit_linear
+from textlab.operators.optim import fit_linear, pack_rows
 
 
 @dataclass
@@ -173,20 +174,86 @@ def _vectors(ts: TrainingSet, label_col: str) -> DataFrame:
     return feat.document_vectors(ts.weights, ts.docs, label_col=label_col)
 
 
-def fit_logistic(ts: TrainingSet, C: float = 1.0, label_col: str = "label", max_iter: int = 1000) -> LinearTextModel:
+def fit_logistic(
+    ts: TrainingSet, C: float = 1.0, label_col: str = "label", max_iter: int = 1000, blocks=None
+) -> LinearTextModel:
     """L2 logistic regression: minimize 0.5|w|^2 + C sum ln(1 + exp(-y m)); b not penalized."""
-    res = fit_linear(_vectors(ts, label_col), ts.n_terms, "logistic", C, False, label_col, max_iter)
+    res = fit_linear(_vectors(ts, label_col), ts.n_terms, "logistic", C, False, label_col, max_iter, blocks=blocks)
     return LinearTextModel(ts.tfidf, _coefficients(ts, res.weights).checkpoint(), res.intercept, "logistic")
 
 
 def fit_squared_hinge_svm(
-    ts: TrainingSet, C: float = 1.0, label_col: str = "label", max_iter: int = 1000
+    ts: TrainingSet, C: float = 1.0, label_col: str = "label", max_iter: int = 1000, blocks=None
 ) -> LinearTextModel:
     """Linear SVM: minimize 0.5(|w|^2 + b^2) + C sum max(0, 1 - y m)^2."""
-    res = fit_linear(_vectors(ts, label_col), ts.n_terms, "squared_hinge", C, True, label_col, max_iter)
+    res = fit_linear(_vectors(ts, label_col), ts.n_terms, "squared_hinge", C, True, label_col, max_iter,
+                     blocks=blocks)
     return LinearTextModel(ts.tfidf, _coefficients(ts, res.weights).checkpoint(), res.intercept, "linear_svm")
 
 
+def fit_all(ts: TrainingSet, label_col: str = "label") -> dict[str, LinearTextModel]:
+    """Naive Bayes, logistic regression and the squared-hinge SVM on one training set.
+
+    The rows are packed into cached blocks once for both iterative learners.
+    Each L-BFGS step is a short Spark job over a few blocks, so the three fits
+    run as concurrent jobs from their own threads and share the executors
+    instead of waiting for one another.
+    """
+    blocks = pack_rows(_vectors(ts, label_col), label_col)
+    try:
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            futures = {
+                "naive_bayes": pool.submit(fit_naive_bayes, ts, label_col=label_col),
+                "logistic": pool.submit(fit_logistic, ts, label_col=label_col, blocks=blocks),
+                "linear_svm": pool.submit(fit_squared_hinge_svm, ts, label_col=label_col, blocks=blocks),
+            }
+            return {name: f.result() for name, f in futures.items()}
+    finally:
+        blocks.unpersist()
+
+
+def score_models(
+    models: dict[str, LinearTextModel],
+    docs: DataFrame,
+    id_col: str = "essay_id",
+    clean_col: str = "clean_text",
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """``model, id, *keep, margin, prediction`` of every model for every document.
+
+    The models share one TF-IDF fit, so each document is tokenized and weighted
+    once: the coefficients of all models sit side by side in one bounded table
+    keyed by term, and one aggregate per document gives every model's dot
+    product. Documents with no known term get the intercepts alone.
+    """
+    names = list(models)
+    tfidf = models[names[0]].tfidf
+    if any(models[n].tfidf is not tfidf for n in names):
+        raise ValueError("models scored together must share one TF-IDF fit")
+    docs = feat.by_document(docs.select(id_col, clean_col, *keep), id_col)
+    weights = tfidf.transform(docs, id_col, clean_col)
+    stacked = None
+    for i, n in enumerate(names):
+        part = models[n].coefficients.select("term_id", F.lit(i).alias("_m"), "coefficient")
+        stacked = part if stacked is None else stacked.unionByName(part)
+    side = stacked.groupBy("term_id").agg(
+        *[F.sum(F.when(F.col("_m") == i, F.col("coefficient"))).alias(f"_c{i}") for i in range(len(names))]
+    )
+    side = F.broadcast(side) if tfidf._bounded() else side
+    dots = weights.join(side, "term_id").groupBy(id_col).agg(
+        *[F.sum(F.col("weight") * F.coalesce(F.col(f"_c{i}"), F.lit(0.0))).alias(f"_d{i}") for i in range(len(names))]
+    )
+    per_model = F.inline(F.array(*[
+        F.struct(
+            F.lit(n).alias("model"),
+            (F.lit(float(models[n].intercept)) + F.coalesce(F.col(f"_d{i}"), F.lit(0.0))).alias("margin"),
+        )
+        for i, n in enumerate(names)
+    ]))
+    scored = docs.join(dots, id_col, "left").select(id_col, *keep, per_model)
+    return scored.select("model", id_col, *keep, "margin", (F.col("margin") > 0).cast("int").alias("prediction"))
+
+
 LEARNERS = {
     "naive_bayes": lambda ts, **kw: fit_naive_bayes(ts, **kw),
     "logistic": lambda ts, **kw: fit_logistic(ts, **kw),

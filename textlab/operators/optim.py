@@ -178,11 +178,18 @@ def fit_linear(
     max_iter: int = 1000,
     gtol: float = 1e-8,
     partitions: int | None = None,
+    blocks=None,
 ) -> FitResult:
-    """Minimize 0.5*|w|^2 (+ 0.5*b^2) + C * sum(loss) over the rows of ``vectors``."""
+    """Minimize 0.5*|w|^2 (+ 0.5*b^2) + C * sum(loss) over the rows of ``vectors``.
+
+    ``blocks`` may hold rows already packed by ``pack_rows``, shared between
+    fits; they are then left cached for the caller to release.
+    """
     block_loss = LOSSES[loss]
     sc = vectors.sparkSession.sparkContext
-    blocks = pack_rows(vectors, label_col, partitions)
+    own = blocks is None
+    if own:
+        blocks = pack_rows(vectors, label_col, partitions)
     reg = np.ones(n_features + 1)
     if not penalize_intercept:
         reg[-1] = 0.0
@@ -203,7 +210,8 @@ def fit_linear(
     try:
         x, fx, g, it = minimize_lbfgs(objective, np.zeros(n_features + 1), max_iter, gtol)
     finally:
-        blocks.unpersist()
+        if own:
+            blocks.unpersist()
     return FitResult(x[:-1], float(x[-1]), float(fx), float(np.max(np.abs(g))), it)
 
 

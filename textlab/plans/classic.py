@@ -125,21 +125,13 @@ def tune_bayes_smoothing(spark: SparkSession, folder: str, alphas=(0.1, 0.5, 1.0
 def classic_predictions(spark: SparkSession, folder: str, save_to: str | None = None) -> DataFrame:
     """``model, essay_id, true_label, prediction, margin`` of the three classic models on test rows."""
     ts = _training(spark, folder)
-    test = feat.by_document(C.test_rows(spark, folder).select("essay_id", "clean_text", "label")).checkpoint()
-    fitted = {
-        "naive_bayes": LM.fit_naive_bayes(ts),
-        "logistic": LM.fit_logistic(ts),
-        "linear_svm": LM.fit_squared_hinge_svm(ts),
-    }
-    preds = None
-    for name, model in fitted.items():
-        if save_to:
+    fitted = LM.fit_all(ts)
+    if save_to:
+        for name, model in fitted.items():
             model.save(f"{save_to}/{name}")
-        p = model.margins(test, keep=("label",)).select(
-            F.lit(name).alias("model"), "essay_id", F.col("label").alias("true_label"), "prediction", "margin"
-        )
-        preds = p if preds is None else preds.unionByName(p)
-    return preds
+    test = C.test_rows(spark, folder).select("essay_id", "clean_text", "label")
+    scored = LM.score_models(fitted, test, keep=("label",))
+    return scored.select("model", "essay_id", F.col("label").alias("true_label"), "prediction", "margin")
 
 
 def train_classic_baselines(spark: SparkSession, folder: str) -> DataFrame:
