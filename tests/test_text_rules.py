@@ -128,3 +128,11 @@ def test_dense_positions_have_no_gaps(spark):
     df = spark.range(0, 5000, 7).withColumnRenamed("id", "essay_id").repartition(5)
     rows = P.dense_positions(df, "essay_id").orderBy("essay_id").collect()
     assert [r.row_id for r in rows] == list(range(len(rows)))
+
+
+def test_word_count_matches_python_split_on_odd_whitespace(spark):
+    texts = ["a", " a", "a ", " a　b ", "\r\na\t\tb c\u0085", "\u001cx\u001f", "x​y",
+             "  a", "ab ", " ", "one two  three   ", "\n\nlast\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(T.word_count("t")).collect()]
+    assert got == [len(t.split()) for t in texts]

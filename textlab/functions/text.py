@@ -75,9 +75,21 @@ def char_length(text: str | Column) -> Column:
     return F.length(_col(text)).cast("long")
 
 
+def _is_ws_char(one_char: Column) -> Column:
+    return one_char.rlike(f"^[{WS_CLASS}]$")
+
+
 def word_count(text: str | Column) -> Column:
-    """Number of maximal non-whitespace runs; 0 for a blank or null text."""
-    return F.coalesce(F.regexp_count(_col(text), F.lit(NON_WS_RUN)), F.lit(0)).cast("long")
+    """Number of maximal non-whitespace runs; 0 for a blank or null text.
+
+    Counted as the whitespace runs plus one, less a leading and a trailing run.
+    Java's regex engine matches a positive character class several times faster
+    than the negated class a direct count of words would need.
+    """
+    t = _col(text)
+    gaps = F.regexp_count(t, F.lit(WS_RUN))
+    edges = _is_ws_char(F.substring(t, 1, 1)).cast("int") + _is_ws_char(F.substring(t, -1, 1)).cast("int")
+    return F.when(has_content(t), gaps + 1 - edges).otherwise(0).cast("long")
 
 
 def word_tokens(clean: str | Column, stop_words: Iterable[str] = ()) -> Column:

@@ -186,17 +186,46 @@ def first_examples(df: DataFrame, chars: int = 700) -> DataFrame:
     return first.select("label", F.col("_f.essay_id").alias("essay_id"), T.excerpt("_f.text", chars).alias("excerpt"))
 
 
-def top_terms_by_class(counts: DataFrame, vocab: DataFrame, n: int = 20) -> DataFrame:
-    """``label, class_name, rank, word, frequency``: most frequent vocabulary words per class.
+def vocabulary_stats(counts: DataFrame, min_df: int = 5) -> DataFrame:
+    """``term, doc_freq, human, ai`` for terms in at least ``min_df`` documents.
 
-    The row_number filter lets Spark keep only the top n per class in each
-    partition before the shuffle.
+    ``counts`` holds ``essay_id, label, term, tf``; one aggregation by term
+    gives the document frequency over both classes and each class's total
+    occurrences, with partial sums before the shuffle.
     """
-    freq = counts.join(vocab.select("term"), "term", "left_semi").groupBy("label", "term").agg(
-        F.sum("tf").alias("frequency")
+    return (
+        counts.groupBy("term")
+        .agg(
+            F.count(F.lit(1)).alias("doc_freq"),
+            F.sum(F.when(F.col("label") == 0, F.col("tf")).otherwise(0)).alias("human"),
+            F.sum(F.when(F.col("label") == 1, F.col("tf")).otherwise(0)).alias("ai"),
+        )
+        .where(F.col("doc_freq") >= min_df)
     )
+
+
+def vocabulary_report(sample: DataFrame, stats: DataFrame) -> DataFrame:
+    """``metric, value``: rows in the sample and words in the vocabulary, as one lazy plan."""
+    n = sample.agg(F.count(F.lit(1)).alias("value")).select(F.lit("sample_size").alias("metric"), "value")
+    v = stats.agg(F.count(F.lit(1)).alias("value")).select(F.lit("vocabulary_size").alias("metric"), "value")
+    return n.unionByName(v).select("metric", F.col("value").cast("long"))
+
+
+def top_words_by_class(stats: DataFrame, n: int = 20) -> DataFrame:
+    """``label, class_name, rank, word, frequency``: most frequent vocabulary words per class.
+
+    Words absent from a class are not ranked in it. The row_number filter lets
+    Spark keep only the top n per class in each partition before the shuffle.
+    """
+    per_class = stats.select(
+        "term",
+        F.inline(F.array(
+            F.struct(F.lit(0).alias("label"), F.col("human").alias("frequency")),
+            F.struct(F.lit(1).alias("label"), F.col("ai").alias("frequency")),
+        )),
+    ).where(F.col("frequency") > 0)
     w = Window.partitionBy("label").orderBy(F.desc("frequency"), "term")
-    ranked = freq.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    ranked = per_class.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select(
         "label", class_name().alias("class_name"), F.col("rank").cast("int"), F.col("term").alias("word"),
         F.col("frequency").cast("long"),

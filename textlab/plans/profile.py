@@ -88,35 +88,41 @@ def _profiling_sample(spark: SparkSession, folder: str, sample_size: int | None
     return P.with_clean_text(rows)
 
 
-def _sample_counts(spark: SparkSession, folder: str, sample_size: int | None):
+def _sample_stats(spark: SparkSession, folder: str, sample_size: int | None):
+    """The profiling sample and its unigram statistics (one row per vocabulary word)."""
     sample = feat.by_document(_profiling_sample(spark, folder, sample_size))
     counts = feat.term_counts(sample, C.stop_words(spark, folder), keep=("label",), ngram_max=1)
-    return sample, counts
+    return sample, PR.vocabulary_stats(counts, MIN_DF)
 
 
 def vocabulary_summary(spark: SparkSession, folder: str, sample_size: int | None = SAMPLE_SIZE) -> DataFrame:
     """Rows sampled and unigrams found in at least five sampled documents."""
-    sample, counts = _sample_counts(spark, folder, sample_size)
-    stats = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= MIN_DF)
-    n, v = sample.count(), stats.count()
-    return spark.createDataFrame([("sample_size", n), ("vocabulary_size", v)], "metric string, value bigint")
+    sample, stats = _sample_stats(spark, folder, sample_size)
+    return PR.vocabulary_report(sample, stats)
 
 
 def top_words_by_class(spark: SparkSession, folder: str, sample_size: int | None = SAMPLE_SIZE, n: int = 20) -> DataFrame:
     """The most frequent vocabulary words of each class within the profiling sample."""
-    _, counts = _sample_counts(spark, folder, sample_size)
-    vocab = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= MIN_DF)
-    return PR.top_terms_by_class(counts, vocab, n)
+    _, stats = _sample_stats(spark, folder, sample_size)
+    return PR.top_words_by_class(stats, n)
 
 
 def profile_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Inspection summary of the raw essays; the other profiling reports are written alongside."""
+    """Inspection summary of the raw essays; the other profiling reports are written alongside.
+
+    The per-essay lengths (no text) and the sample's word statistics are each
+    computed once and checkpointed, and every report is derived from them, so
+    the texts are scanned and tokenized once per input rather than per report.
+    """
     out = run_folder(spark, "profile_corpus")
     essays = C.essays(spark, folder)
-    files.write_report(class_distribution(spark, folder), f"{out}/class_distribution")
-    files.write_report(length_summary(spark, folder), f"{out}/length_summary")
-    files.write_report(word_count_by_class(spark, folder), f"{out}/word_count_by_class")
-    files.write_report(vocabulary_summary(spark, folder), f"{out}/vocabulary_summary")
-    files.write_report(top_words_by_class(spark, folder), f"{out}/top_words_by_class")
+    lengths = _lengths(spark, folder).drop("text").checkpoint()
+    files.write_report(PR.class_distribution(lengths), f"{out}/class_distribution")
+    files.write_report(PR.length_summary(lengths), f"{out}/length_summary")
+    files.write_report(PR.length_summary_by_class(lengths), f"{out}/word_count_by_class")
+    sample, stats = _sample_stats(spark, folder, SAMPLE_SIZE)
+    stats = stats.checkpoint()
+    files.write_report(PR.vocabulary_report(sample.select("essay_id"), stats), f"{out}/vocabulary_summary")
+    files.write_report(PR.top_words_by_class(stats), f"{out}/top_words_by_class")
     files.write_report(class_examples(spark, folder), f"{out}/class_examples")
     return PR.inspection_summary(essays, columns=len(essays.columns))
