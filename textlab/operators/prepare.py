@@ -65,26 +65,41 @@ def with_text_length(df: DataFrame, text_col: str = "text") -> DataFrame:
     return df.withColumn("char_len", T.char_length(text_col)).withColumn("word_count", T.word_count(text_col))
 
 
-def first_per_clean_text(df: DataFrame, id_col: str = "essay_id", clean_col: str = "clean_text") -> DataFrame:
+def clean_keys(df: DataFrame, id_col: str = "essay_id", clean_col: str = "clean_text",
+               keep: tuple[str, ...] = ("label",)) -> DataFrame:
+    """``id, *keep, _key``: each row's id with a 32-byte digest of its cleaned text.
+
+    Jobs that need the digests more than once checkpoint this narrow table, so
+    the texts are cleaned and hashed once.
+    """
+    return df.select(F.col(id_col), *keep, T.clean_key(clean_col).alias("_key"))
+
+
+def first_per_clean_text(df: DataFrame, id_col: str = "essay_id", clean_col: str = "clean_text",
+                         keys: DataFrame | None = None) -> DataFrame:
     """Keep the row with the lowest id for each cleaned text, whatever its label.
 
     Only a 32-byte digest of the cleaned text and the id cross the shuffle; the
     partial aggregate collapses a hot key (say, every URL-only text sharing the
     empty key) on the map side. The full rows are then kept by a semi join on
     the id, which leaves the result hash-partitioned by id for per-document work.
+    ``keys`` may give the digests already made by ``clean_keys``.
     """
-    kept = (
-        df.select(T.clean_key(clean_col).alias("_key"), F.col(id_col))
-        .groupBy("_key")
-        .agg(F.min(id_col).alias(id_col))
-        .select(id_col)
-    )
+    if keys is None:
+        keys = df.select(T.clean_key(clean_col).alias("_key"), F.col(id_col))
+    kept = keys.groupBy("_key").agg(F.min(id_col).alias(id_col)).select(id_col)
     return df.join(kept, id_col, "left_semi")
 
 
-def duplicates_dropped(df: DataFrame, id_col: str = "essay_id", clean_col: str = "clean_text") -> DataFrame:
-    """Rows that de-duplication drops, each with the id of the row kept in its place."""
-    keyed = df.select(F.col(id_col), F.col("label"), T.clean_key(clean_col).alias("_key"))
+def duplicates_dropped(df: DataFrame, id_col: str = "essay_id", clean_col: str = "clean_text",
+                       keys: DataFrame | None = None) -> DataFrame:
+    """Rows that de-duplication drops, each with the id of the row kept in its place.
+
+    The digests are joined back to their group's lowest id; a text shared by a
+    large share of the corpus meets a single row per key on the other side,
+    which adaptive execution splits if the partition is skewed.
+    """
+    keyed = keys if keys is not None else clean_keys(df, id_col, clean_col)
     first = keyed.groupBy("_key").agg(F.min(id_col).alias("kept_essay_id"))
     return (
         keyed.join(first, "_key")

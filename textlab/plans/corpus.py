@@ -49,8 +49,9 @@ def dedup_clean_text(spark: SparkSession, folder: str) -> DataFrame:
     """The first essay for each cleaned text; the dropped duplicates are written alongside."""
     corpus = C.clean_corpus(spark, folder)
     out = run_folder(spark, "dedup_clean_text")
-    P.duplicates_dropped(corpus).write.parquet(f"{out}/dropped_duplicates")
-    return P.first_per_clean_text(corpus).select("essay_id", "label", "clean_text")
+    keys = P.clean_keys(corpus).checkpoint()
+    P.duplicates_dropped(corpus, keys=keys).write.parquet(f"{out}/dropped_duplicates")
+    return P.first_per_clean_text(corpus, keys=keys).select("essay_id", "label", "clean_text")
 
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
