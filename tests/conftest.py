@@ -41,3 +41,9 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return data_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    return data_dir("odd")
