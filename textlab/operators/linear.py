@@ -121,14 +121,17 @@ def training_set(
     """Fit vocabulary and idf on ``docs`` and weight them.
 
     Term counts are made once and checkpointed; the vocabulary and the weights
-    both read them, and the weights are checkpointed for the learners.
+    both read them, and the weights are checkpointed for the learners. The
+    cleaned texts are cached only while these are built.
     """
     docs = docs.select(id_col, label_col, clean_col).persist(StorageLevel.MEMORY_AND_DISK)
     counts = feat.term_counts(docs, stop_words, id_col, clean_col, (label_col,), ngram_max).checkpoint()
     n_docs = docs.count()
     tfidf = feat.fit_tfidf_counts(counts, n_docs, stop_words, min_df, max_features, ngram_max)
     weights = tfidf.weights(counts, id_col, keep=(label_col,)).checkpoint()
-    return TrainingSet(tfidf, weights, docs.select(id_col, label_col), tfidf.size)
+    labels = docs.select(id_col, label_col).checkpoint()
+    docs.unpersist()
+    return TrainingSet(tfidf, weights, labels, tfidf.size)
 
 
 def _coefficients(ts: TrainingSet, w: np.ndarray) -> DataFrame:

@@ -141,6 +141,22 @@ def _epoch_runner(w: np.ndarray, b: np.ndarray, lr: float, batch_size: int):
     return run
 
 
+def _validate(model: HeadModel, validation: DataFrame) -> dict:
+    """Validation metrics and mean cross-entropy of one set of weights, in one Spark job."""
+    from textlab.functions import logits as L
+
+    pred = model.predict(validation.where(F.col("features").isNotNull()))
+    y, p = F.col("label"), F.col("prediction")
+    row = pred.agg(
+        F.count_if((y == 1) & (p == 1)).alias("tp"),
+        F.count_if((y == 0) & (p == 1)).alias("fp"),
+        F.count_if((y == 1) & (p == 0)).alias("fn"),
+        F.count_if((y == 0) & (p == 0)).alias("tn"),
+        F.avg(L.cross_entropy("logits", "label")).alias("eval_loss"),
+    ).select(*M.metric_columns(), "eval_loss").first()
+    return {k: row[k] for k in (*M.METRICS, "eval_loss")}
+
+
 def fit_head(
     train: DataFrame,
     learning_rate: float,
@@ -185,12 +201,7 @@ def fit_head(
         record = {"epoch": epoch, "train_loss": sum(p["loss"] for p in parts) / total}
         model = HeadModel(w, b)
         if validation is not None:
-            pred = model.predict(validation.where(F.col("features").isNotNull()))
-            m = M.binary_metrics(pred.withColumn("_g", F.lit(1)), by=("_g",), label="label").first()
-            loss = M.log_loss(pred.withColumn("_g", F.lit(1)).withColumnRenamed("label", "true_label"),
-                              by=("_g",)).first()
-            record.update({k: m[k] for k in M.METRICS})
-            record["eval_loss"] = loss["loss"]
+            record.update(_validate(model, validation))
             if best is None or record["f1"] > best[0]:
                 best = (record["f1"], model)
         history.append(record)
