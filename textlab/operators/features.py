@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -148,9 +149,18 @@ def fit_tfidf(
     max_features: int | None = 50_000,
     ngram_max: int = 2,
 ) -> TfidfModel:
-    """Learn vocabulary and idf from training documents only."""
-    counts = term_counts(docs, stop_words, id_col, clean_col, (), ngram_max)
-    return fit_tfidf_counts(counts, docs.count(), stop_words, min_df, max_features, ngram_max)
+    """Learn vocabulary and idf from training documents only.
+
+    The cleaned documents are cached while the document count and the
+    vocabulary (checkpointed) are made from them, then released.
+    """
+    docs = docs.select(id_col, clean_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_docs = docs.count()
+        counts = term_counts(docs, stop_words, id_col, clean_col, (), ngram_max)
+        return fit_tfidf_counts(counts, n_docs, stop_words, min_df, max_features, ngram_max)
+    finally:
+        docs.unpersist()
 
 
 def fit_tfidf_counts(
