@@ -111,21 +111,20 @@ def word_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     model = tokenizer.model
+    id_bytes = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
     # The characters that stand for the bytes of UTF-8 in the vocabulary: printable ones for themselves.
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = (b for b in range(256) if b not in plain)
     byte_chars = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
     def simple(word: str) -> bool:
-        return word.isalpha() and max(word) < "\u0250" and "\u0130" not in word
+        return word.isalpha() and (word.isascii() or max(word) < "\u0250" and "\u0130" not in word)
 
     def encode(word: str) -> bytes:
         if simple(word):
             seen = word.lower().encode("utf-8").decode("latin-1").translate(byte_chars)
-            ids = [token.id for token in model.tokenize(seen)]
-        else:
-            ids = tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+            return b"".join([id_bytes[token.id] for token in model.tokenize(seen)])
+        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     letters = Memo(encode)
 
@@ -206,7 +205,7 @@ def read_token_files(listed: DataFrame, folder: str) -> DataFrame:
                         yield pa.RecordBatch.from_arrays([pa.array(tokens.doc_ids[first:end]), pa.array(starts[:-1] + before), ids], ["doc_id", "start", "ids"])
                         first = end
 
-    spread = placed.select("path", "before").repartition(F.col("path"))
+    spread = placed.select("path", "before").repartition(max(1, listed.count()), "path")
     return spread.mapInArrow(read, "doc_id long, start long, ids binary")
 
 

@@ -186,7 +186,7 @@ def read_archives(listed: DataFrame, folder: str) -> DataFrame:
                     if rows:
                         yield packed(rows)
 
-    return listed.repartition(F.col("path")).mapInArrow(read, schema)
+    return listed.repartition(max(1, listed.count()), "path").mapInArrow(read, schema)
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
