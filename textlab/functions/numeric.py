@@ -23,5 +23,5 @@ def safe_ratio(num: Column, den: Column) -> Column:
 
 
 def percent(num: Column, den: Column, decimals: int) -> Column:
-    """100 * num / den rounded half-even; null when den is 0."""
-    return round_half_even(F.lit(100.0) * F.try_divide(num.cast("double"), den.cast("double")), decimals)
+    """100 * num / den rounded half-even; null when den is 0. Multiplied first, so that ties stay exact."""
+    return round_half_even(F.try_divide(F.lit(100.0) * num.cast("double"), den.cast("double")), decimals)

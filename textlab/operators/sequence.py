@@ -9,7 +9,7 @@ SGD. Rows are split into shards by a seeded hash; every epoch each shard runs
 SGD from the current weights in ``applyInPandas`` and the shard weights are
 averaged by row count (parameter averaging, Zinkevich et al. 2010). Only
 model-sized arrays reach the driver. The shard count grows with the rows, so
-no shard holds more than ``max_shard_rows`` rows.
+a shard holds about ``shard_rows`` rows.
 """
 
 from __future__ import annotations
@@ -164,22 +164,22 @@ def fit_head(
     epochs: int,
     seed: int = 42,
     validation: DataFrame | None = None,
-    shards: int | None = None,
-    max_shard_rows: int = 200_000,
+    shard_rows: int = 20_000,
     id_col: str = "essay_id",
     keep_best: bool = True,
 ) -> tuple[HeadModel, list[dict]]:
     """Train the head; returns the chosen weights and one history row per epoch.
 
     With ``validation`` and ``keep_best`` the epoch with the best validation F1
-    is kept (the first on a tie); otherwise the last epoch.
+    is kept (the first on a tie); otherwise the last epoch. Shards of about
+    ``shard_rows`` rows are trained apart and averaged after each epoch, so the
+    result depends on the rows and settings, not on the cluster's cores.
     """
     spark = train.sparkSession
     rows = train.select(id_col, "features", "label").where(F.col("features").isNotNull())
     n = rows.count()
     dim = len(rows.select("features").first()[0]) if n else 0
-    if shards is None:
-        shards = max(spark.sparkContext.defaultParallelism, math.ceil(n / max_shard_rows))
+    shards = max(1, math.ceil(n / shard_rows))
     sharded = (
         rows.withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(shards)).cast("int"))
         .repartition(shards, "_shard")
@@ -194,11 +194,14 @@ def fit_head(
         epoch_rows = sharded.withColumn("_order", shuffle_key(id_col, seed, f"epoch{epoch}"))
         parts = epoch_rows.groupBy("_shard").applyInPandas(
             _epoch_runner(w, b, learning_rate, batch_size), "rows long, loss double, w array<double>, b array<double>"
-        ).collect()
-        total = sum(p["rows"] for p in parts)
-        w = sum(np.asarray(p["w"]).reshape(dim, 2) * p["rows"] for p in parts) / total
-        b = sum(np.asarray(p["b"]) * p["rows"] for p in parts) / total
-        record = {"epoch": epoch, "train_loss": sum(p["loss"] for p in parts) / total}
+        )
+        # Summed in Spark, so that the driver gets one set of weights however many shards there are.
+        places = parts.select("rows", F.posexplode(F.concat("w", "b", F.array("loss"))).alias("place", "value"))
+        weight = F.when(F.col("place") < 2 * dim + 2, F.col("rows")).otherwise(1)
+        sums = places.groupBy("place").agg(F.sum(F.col("value") * weight).alias("value"), F.sum("rows").alias("rows")).orderBy("place").collect()
+        means = np.array([s["value"] / s["rows"] for s in sums])
+        w, b = means[: 2 * dim].reshape(dim, 2), means[2 * dim : -1]
+        record = {"epoch": epoch, "train_loss": float(means[-1])}
         model = HeadModel(w, b)
         if validation is not None:
             record.update(_validate(model, validation))

@@ -145,3 +145,30 @@ def train_classic_baselines(spark: SparkSession, folder: str) -> DataFrame:
     metrics = M.binary_metrics(preds)
     files.write_report(metrics, f"{out}/model_comparison")
     return metrics
+
+
+def classic_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows of each classic model by true and predicted class, empty cells included."""
+    return M.confusion_matrix(classic_predictions(spark, folder))
+
+
+def _svm_outcomes(spark: SparkSession, folder: str, keep_text: bool = False) -> DataFrame:
+    """Test outcomes of the squared-hinge SVM with word counts of the raw essays."""
+    model = LM.fit_squared_hinge_svm(_training(spark, folder))
+    pred = _score(model, C.test_rows(spark, folder)).withColumnRenamed("label", "true_label")
+    return X.prediction_outcomes(pred, C.essays(spark, folder), keep_text=keep_text)
+
+
+def classic_error_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Three false positives and three false negatives of the squared-hinge SVM, with excerpts."""
+    return X.error_examples(_svm_outcomes(spark, folder, keep_text=True), by=())
+
+
+def svm_outcome_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of the squared-hinge SVM's right and wrong test predictions."""
+    return X.outcome_length_stats(_svm_outcomes(spark, folder), by=())
+
+
+def svm_top_features(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """The terms pushing hardest toward each class in the squared-hinge SVM."""
+    return LM.top_features(LM.fit_squared_hinge_svm(_training(spark, folder)), n)

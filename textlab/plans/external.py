@@ -131,8 +131,8 @@ def prediction_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("model", "essay_id", "true_label", "prediction", "word_count", "outcome", "is_error")
 
 
-def _outcomes(spark: SparkSession, folder: str, keep_text: bool = False) -> DataFrame:
-    return X.prediction_outcomes(predictions(spark, folder), C.essays(spark, folder), keep_text=keep_text)
+def _outcomes(spark: SparkSession, folder: str, keep_text: bool = False, null_texts: bool = False) -> DataFrame:
+    return X.prediction_outcomes(predictions(spark, folder), C.essays(spark, folder), keep_text=keep_text, null_texts=null_texts)
 
 
 def outcome_length_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +163,7 @@ def analyse_model_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Error rates by length group for every model; outcomes, statistics, examples and slices
     are written alongside."""
     out = run_folder(spark, "analyse_model_errors")
-    outcomes = _outcomes(spark, folder, keep_text=True)
+    outcomes = _outcomes(spark, folder, keep_text=True, null_texts=True)
     outcomes.drop("text").write.parquet(f"{out}/outcomes")
     saved = spark.read.parquet(f"{out}/outcomes")
     files.write_report(X.outcome_length_stats(saved), f"{out}/outcome_length_stats")

@@ -110,7 +110,7 @@ def top_words_by_class(spark: SparkSession, folder: str, sample_size: int | None
 def profile_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Inspection summary of the raw essays; the other profiling reports are written alongside.
 
-    The per-essay lengths (no text) and the sample's word statistics are each
+    Vocabulary and top words come from all usable essays. The per-essay lengths (no text) and the word statistics are each
     computed once and checkpointed, and every report is derived from them, so
     the texts are scanned and tokenized once per input rather than per report.
     """
@@ -120,7 +120,7 @@ def profile_corpus(spark: SparkSession, folder: str) -> DataFrame:
     files.write_report(PR.class_distribution(lengths), f"{out}/class_distribution")
     files.write_report(PR.length_summary(lengths), f"{out}/length_summary")
     files.write_report(PR.length_summary_by_class(lengths), f"{out}/word_count_by_class")
-    sample, stats = _sample_stats(spark, folder, SAMPLE_SIZE)
+    sample, stats = _sample_stats(spark, folder, None)
     stats = stats.checkpoint()
     files.write_report(PR.vocabulary_report(sample.select("essay_id"), stats), f"{out}/vocabulary_summary")
     files.write_report(PR.top_words_by_class(stats), f"{out}/top_words_by_class")

@@ -85,18 +85,27 @@ def fit_vector_head(spark: SparkSession, folder: str, learning_rate: float = 0.0
     return _history(spark, history)
 
 
-def _subsets(spark: SparkSession, folder: str):
-    v = vectors(spark, folder).checkpoint()
-    train_ids = S.stratified_subset(v.where(F.col("split") == "train"), TRAIN_SUBSET)
-    val_ids = S.stratified_subset(v.where(F.col("split") == "validation"), VALIDATION_SUBSET)
+def _subsets(v: DataFrame, train_rows: int, validation_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Class-proportional subsets of the saved splits, for quick comparisons of settings."""
+    train_ids = S.stratified_subset(v.where(F.col("split") == "train"), train_rows)
+    val_ids = S.stratified_subset(v.where(F.col("split") == "validation"), validation_rows)
     train = v.join(train_ids.select("essay_id"), "essay_id", "left_semi").checkpoint()
     val = v.join(val_ids.select("essay_id"), "essay_id", "left_semi").checkpoint()
-    return v, train, val
+    return train, val
+
+
+def run_head_experiments(
+    spark: SparkSession, folder: str, train_rows: int = TRAIN_SUBSET, validation_rows: int = VALIDATION_SUBSET
+) -> DataFrame:
+    """Fit the head for every configured run on the same subsets; runs ranked by validation F1.
+
+    The subsets hold ``train_rows`` and ``validation_rows`` rows, or all if there are fewer.
+    """
+    return _experiments(spark, folder, vectors(spark, folder).checkpoint(), train_rows, validation_rows)
 
 
-def run_head_experiments(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the head for every configured run on the same subsets; runs ranked by validation F1."""
-    _, train, val = _subsets(spark, folder)
+def _experiments(spark: SparkSession, folder: str, v: DataFrame, train_rows: int, validation_rows: int) -> DataFrame:
+    train, val = _subsets(v, train_rows, validation_rows)
     rows = []
     for r in _runs(spark, folder):
         _, hist = Q.fit_head(train, r.learning_rate, r.batch_size, r.epochs, validation=val, keep_best=False)
@@ -110,16 +119,18 @@ def run_head_experiments(spark: SparkSession, folder: str) -> DataFrame:
     return M.rank_by_f1(table, tie_cols=("run",))
 
 
-def tune_encoder_head(spark: SparkSession, folder: str) -> DataFrame:
+def tune_encoder_head(
+    spark: SparkSession, folder: str, train_rows: int = TRAIN_SUBSET, validation_rows: int = VALIDATION_SUBSET
+) -> DataFrame:
     """The tuning table of ``run_head_experiments``, written as a report."""
-    table = run_head_experiments(spark, folder).checkpoint()
+    table = run_head_experiments(spark, folder, train_rows, validation_rows).checkpoint()
     files.write_report(table, f"{run_folder(spark, 'tune_encoder_head')}/experiments")
     return table
 
 
 def _refit(spark: SparkSession, folder: str):
-    v, _, _ = _subsets(spark, folder)
-    best = run_head_experiments(spark, folder).where(F.col("rank") == 1).first()
+    v = vectors(spark, folder).checkpoint()
+    best = _experiments(spark, folder, v, TRAIN_SUBSET, VALIDATION_SUBSET).where(F.col("rank") == 1).first()
     train, val = v.where(F.col("split") == "train"), v.where(F.col("split") == "validation")
     model, history = Q.fit_head(train, best.learning_rate, best.batch_size, best.epochs, validation=val)
     return v, best, model, history

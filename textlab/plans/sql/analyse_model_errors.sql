@@ -11,7 +11,7 @@ o AS (SELECT d.model, d.essay_id, d.true_label, d.prediction, coalesce(len(regex
              CASE WHEN d.prediction = 1 AND d.true_label = 0 THEN 'False Positive'
                   WHEN d.prediction = 0 AND d.true_label = 1 THEN 'False Negative' ELSE 'Correct' END AS outcome,
              d.prediction <> d.true_label AS is_error
-      FROM decoded d JOIN essays e USING (essay_id) WHERE e.text IS NOT NULL), x AS (SELECT model, CASE WHEN word_count <= 100 THEN '0-100' WHEN word_count <= 250 THEN '101-250'
+      FROM decoded d JOIN essays e USING (essay_id)), x AS (SELECT model, CASE WHEN word_count <= 100 THEN '0-100' WHEN word_count <= 250 THEN '101-250'
             WHEN word_count <= 500 THEN '251-500' ELSE '501+' END AS length_group, is_error FROM o),
 frame AS (SELECT * FROM (SELECT DISTINCT model FROM o), (VALUES ('0-100', 1), ('101-250', 2), ('251-500', 3), ('501+', 4)) AS g(length_group, ord))
 SELECT f.model, f.length_group, count(x.model) AS texts, count(*) FILTER (WHERE x.is_error) AS errors,
