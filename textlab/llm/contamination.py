@@ -7,14 +7,15 @@ the share of the item that the best local alignment covers.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlab.llm.common import Memo
 from textlab.sources.tables import read_table
 
 SEED_WORDS = 3
@@ -24,9 +25,12 @@ ITEMS_PER_PASS = 20_000
 _WORD_BITS = 21
 
 
-def _plain(word: str) -> str:
-    """A word without case and outer punctuation."""
-    return word.lower().strip(".,;:!?\"'()[]{}|*#$%&-_")
+_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+
+
+def _words(text: str) -> list[bytes]:
+    """Words without case; white space and punctuation of ASCII stand between them."""
+    return text.lower().encode().translate(_SPACES).split()
 
 
 def _triples(words: np.ndarray) -> np.ndarray:
@@ -58,8 +62,8 @@ class _Items:
     """Word numbers and seeds of the items of one pass."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.vocabulary: dict[str, int] = {}
-        self.words = {i: np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in map(_plain, text.split()) if w], np.int64) for i, text in items}
+        self.vocabulary: dict[bytes, int] = {}
+        self.words = {i: np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in _words(text)], np.int64) for i, text in items}
         pairs = sorted({(int(code), item, at) for item, words in self.words.items() for at, code in enumerate(_triples(words))})
         self.codes = np.array([p[0] for p in pairs], np.int64)
         self.owners = [(p[1], p[2]) for p in pairs]
@@ -77,17 +81,10 @@ class _Items:
         self.codes = self.codes[np.array(kept, bool)]
         self.owners = [owner for owner, keep in zip(self.owners, kept) if keep]
 
-    def reader(self):
-        numbers = Memo(lambda word: self.vocabulary.get(_plain(word), 0))
-        blank = Memo(lambda word: not _plain(word))
-
-        def read(text: str) -> np.ndarray:
-            words = text.split()
-            found = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-            # Words of nothing but punctuation do not count, but only matter near words of the items.
-            return found if found.all() or not found.any() else found[[n > 0 or not blank[w] for n, w in zip(found.tolist(), words)]]
-
-        return read
+    def read(self, text: str) -> np.ndarray:
+        """The numbers of a text's words, 0 for those that no item has."""
+        words = _words(text)
+        return np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
 
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of seeds in a document and where their codes begin in ``codes``."""
@@ -121,11 +118,10 @@ def _search(docs: DataFrame, batch: list[tuple[int, str]], least_score: float, s
     items = _Items(batch)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = items.reader()
         holders = np.zeros(len(items.codes) + 1, np.int64)
         for rows in batches:
             for text in rows["text"]:
-                holders[np.unique(items.hits(read(text.as_py()))[1])] += 1
+                holders[np.unique(items.hits(items.read(text.as_py()))[1])] += 1
         some = np.flatnonzero(holders)
         yield pa.RecordBatch.from_arrays([pa.array(items.codes[some]), pa.array(holders[some])], ["code", "n"])
 
@@ -133,11 +129,10 @@ def _search(docs: DataFrame, batch: list[tuple[int, str]], least_score: float, s
     items.keep_rarest({r.code: r.n for r in counted.collect()})
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = items.reader()
         for rows in batches:
             out: list[tuple] = []
             for index, text in enumerate(rows["text"]):
-                words = read(text.as_py())
+                words = items.read(text.as_py())
                 # Where each item would begin, by its seeds; copies further apart are aligned one by one.
                 begins: dict[int, set[int]] = {}
                 for place, first in zip(*(x.tolist() for x in items.hits(words))):
