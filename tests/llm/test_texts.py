@@ -3,6 +3,7 @@
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from textlab.llm import contamination, fingerprints, language, near_duplicates, repeats
@@ -69,6 +70,21 @@ def test_leaks_find_edited_copies_and_leave_others(spark):
     assert scores.keys() == {(1, 9), (2, 9)} and scores[1, 9] == 1 and 0.8 < scores[2, 9] < 1
 
 
+@pytest.mark.parametrize("copies", [1, 60])
+def test_leaks_are_found_however_edits_are_spread(spark, copies):
+    """Each version is in the documents once or many times, beside one exact copy."""
+    item = words(35, 40).split()
+    versions = [[f"new{at}" if at % step == step - 1 else word for at, word in enumerate(item)] for step in (5, 4, 3, 2)]
+    versions += [[part for word in item for part in (word, "more")], item[20:] + item[:20], item[:19], item]
+    texts = [" ".join([words(36 + n, 150), *version, words(50 + n, 150)]) for n, version in enumerate(versions)]
+    rows = [(100 * n + k, text) for n, text in enumerate(texts) for k in range(1 if n == len(texts) - 1 else copies)]
+    got = contamination.find_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    number = {word: at for at, word in enumerate(dict.fromkeys(item), 1)}
+    scores = {i: contamination.alignment_score(*(np.array([number.get(w, 0) for w in t]) for t in (item, text.split())))[0] for i, text in rows}
+    assert {r.doc_id: r.score for r in got.collect()} == {i: score for i, score in scores.items() if score >= 0.5}
+    assert {i // 100 for i, score in scores.items() if score >= 0.5} == {0, 1, 2, 4, 5, 7}
+
+
 def test_languages_by_profile(spark):
     made = {"aa": "bado ke lumi tras", "bb": "xyl wroq vunt ziep"}
     rows = [(10 * n + k, " ".join(reversed(text.split())) + " " + text * (k + 1), lang) for n, (lang, text) in enumerate(made.items()) for k in range(5)]

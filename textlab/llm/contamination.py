@@ -1,8 +1,9 @@
 """Find training documents that hold test items of a benchmark, edited or paraphrased copies too.
 
-Each item gives its rarest word triples as seeds, by the number of documents that hold them. Where a
-document has a seed, the item is aligned with the words around it (Smith-Waterman), and the score is
-the share of the item that the best local alignment covers.
+The score is the share of an item that its best local alignment with the document covers (Smith-Waterman).
+Aligning every item with every document would take too long, so two upper bounds come first: how many of the item's
+words the document holds at all, and how densely they stand in its best stretch. Neither is ever
+below the score, so every copy that scores enough is found, however its edits are spread.
 """
 
 from __future__ import annotations
@@ -18,11 +19,11 @@ from pyspark.sql import functions as F
 
 from textlab.sources.tables import read_table
 
-SEED_WORDS = 3
 LEAST_SCORE = 0.5
-# So many items are looked for in one pass over the documents; their seeds go to every task.
+# A copy has to be worth more than two words, for ordinary text holds any two.
+LEAST_WORDS = 2.5
+# So many items are looked for in one pass over the documents; their words go to every task.
 ITEMS_PER_PASS = 20_000
-_WORD_BITS = 21
 
 
 _SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -33,14 +34,6 @@ def _words(text: str) -> list[bytes]:
     return text.lower().encode().translate(_SPACES).split()
 
 
-def _triples(words: np.ndarray) -> np.ndarray:
-    """The code of the word triple at each place, 0 where a word is unknown."""
-    if len(words) < SEED_WORDS:
-        return np.zeros(0, np.int64)
-    a, b, c = words[:-2], words[1:-1], words[2:]
-    return np.where((a > 0) & (b > 0) & (c > 0), a << (2 * _WORD_BITS) | b << _WORD_BITS | c, 0)
-
-
 def alignment_score(item: np.ndarray, words: np.ndarray) -> tuple[float, int]:
     """Best local alignment of two word lists, 1 for a whole exact copy, and where it ends in ``words``.
 
@@ -59,40 +52,52 @@ def alignment_score(item: np.ndarray, words: np.ndarray) -> tuple[float, int]:
 
 
 class _Items:
-    """Word numbers and seeds of the items of one pass."""
+    """Word numbers of the items of one pass, and bounds on how much of an item a document can hold."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], least_score: float):
         self.vocabulary: dict[bytes, int] = {}
         self.words = {i: np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in _words(text)], np.int64) for i, text in items}
-        pairs = sorted({(int(code), item, at) for item, words in self.words.items() for at, code in enumerate(_triples(words))})
-        self.codes = np.array([p[0] for p in pairs], np.int64)
-        self.owners = [(p[1], p[2]) for p in pairs]
-
-    def keep_rarest(self, holders: dict[int, int]) -> None:
-        """Keep each item's seeds that no more documents hold than its median seed.
-
-        The measure is the item's own, so an item that many documents copied keeps seeds as well.
-        """
-        counts: dict[int, list[int]] = {}
-        for code, (item, _) in zip(self.codes.tolist(), self.owners):
-            counts.setdefault(item, []).append(holders.get(code, 0))
-        limit = {item: sorted(found)[len(found) // 2] for item, found in counts.items()}
-        kept = [holders.get(code, 0) <= limit[item] for code, (item, _) in zip(self.codes.tolist(), self.owners)]
-        self.codes = self.codes[np.array(kept, bool)]
-        self.owners = [owner for owner, keep in zip(self.owners, kept) if keep]
+        self.ids = list(self.words)
+        # Scores are multiples of half a word; the small number makes up for rounding.
+        self.least = np.array([max(LEAST_WORDS, least_score * len(words)) - 1e-6 for words in self.words.values()])
+        # The items that hold a word and how often: those of word w stand from first[w] to first[w + 1].
+        held = [np.unique(words, return_counts=True) for words in self.words.values()]
+        word = np.concatenate([h[0] for h in held])
+        order = np.argsort(word, kind="stable")
+        self.holders = np.repeat(np.arange(len(held)), [len(h[0]) for h in held])[order]
+        self.times = np.concatenate([h[1] for h in held])[order]
+        self.first = np.searchsorted(word[order], np.arange(len(self.vocabulary) + 2))
+        self.gains = np.full(len(self.vocabulary) + 1, -1, np.int32)
 
     def read(self, text: str) -> np.ndarray:
         """The numbers of a text's words, 0 for those that no item has."""
         words = _words(text)
         return np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
 
-    def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of seeds in a document and where their codes begin in ``codes``."""
-        found = _triples(words)
-        places = np.flatnonzero(found)
-        first = np.searchsorted(self.codes, found[places])
-        same = self.codes[np.minimum(first, len(self.codes) - 1)] == found[places] if len(self.codes) else np.zeros(len(places), bool)
-        return places[same], first[same]
+    def possible(self, words: np.ndarray) -> list[int]:
+        """Places in ``ids`` of the items of which a document has enough words, in whatever order."""
+        known = np.unique(words)
+        first, sizes = self.first[known], self.first[known + 1] - self.first[known]
+        at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return np.flatnonzero(np.bincount(self.holders[at], self.times[at], len(self.ids)) >= self.least).tolist()
+
+    def stretches(self, index: int, words: np.ndarray) -> list[tuple[int, int]]:
+        """Parts of a document that hold every copy of an item with a sufficient score.
+
+        A word of the item adds 1 and any other takes a half, as in an alignment without regard to order. A
+        part ends where its sum falls to 0, for no best alignment goes on from there.
+        """
+        item = self.words[self.ids[index]]
+        self.gains[item] = 2
+        sums = np.cumsum(self.gains[words], dtype=np.int32)
+        self.gains[item] = -1
+        sums -= np.minimum(np.minimum.accumulate(sums), 0)
+        enough = 2 * self.least[index]
+        if sums.max() < enough:
+            return []
+        ends = np.concatenate([[-1], np.flatnonzero(sums == 0), [len(words)]])
+        parts = np.unique(np.searchsorted(ends, np.flatnonzero(sums >= enough)))
+        return list(zip((ends[parts - 1] + 1).tolist(), ends[parts].tolist()))
 
 
 def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
@@ -100,7 +105,8 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, least
 
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``. ``score`` is the share of the item found;
     ``last_word`` is the place in the document's words where its best copy ends. Null and empty
-    texts hold nothing. Items of under three words are left out, for ordinary text holds them too.
+    texts hold nothing. Items of under three words are left out, for ordinary text holds them too, and so are
+    copies worth no more than two words.
     Repeated documents give repeated rows, repeated items one.
     """
     docs = docs.select("doc_id", F.col("text").alias("text")).where(F.col("text").isNotNull())
@@ -115,40 +121,19 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, least
 
 
 def _search(docs: DataFrame, batch: list[tuple[int, str]], least_score: float, schema) -> DataFrame:
-    items = _Items(batch)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros(len(items.codes) + 1, np.int64)
-        for rows in batches:
-            for text in rows["text"]:
-                holders[np.unique(items.hits(items.read(text.as_py()))[1])] += 1
-        some = np.flatnonzero(holders)
-        yield pa.RecordBatch.from_arrays([pa.array(items.codes[some]), pa.array(holders[some])], ["code", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    items.keep_rarest({r.code: r.n for r in counted.collect()})
+    items = _Items(batch, least_score)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             out: list[tuple] = []
             for index, text in enumerate(rows["text"]):
                 words = items.read(text.as_py())
-                # Where each item would begin, by its seeds; copies further apart are aligned one by one.
-                begins: dict[int, set[int]] = {}
-                for place, first in zip(*(x.tolist() for x in items.hits(words))):
-                    code = items.codes[first]
-                    while first < len(items.codes) and items.codes[first] == code:
-                        item, at = items.owners[first]
-                        begins.setdefault(item, set()).add(place - at)
-                        first += 1
-                for item, places in begins.items():
-                    size, best, reach = len(items.words[item]), (0.0, 0), -1
-                    for begin in sorted(places):
-                        if begin > reach:
-                            low, reach = max(0, begin - size // 2), begin + size // 2
-                            score, end = alignment_score(items.words[item], words[low : begin + 2 * size])
-                            best = max(best, (score, low + end))
-                    if best[0] >= least_score:
+                for at in items.possible(words):
+                    item, best = items.ids[at], (0.0, 0)
+                    for low, high in items.stretches(at, words):
+                        score, end = alignment_score(items.words[item], words[low:high])
+                        best = max(best, (score, low + end))
+                    if best[0] * len(items.words[item]) >= items.least[at]:
                         out.append((index, item, *best))
             taken, found, scores, ends = zip(*out) if out else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
