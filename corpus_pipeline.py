@@ -16,8 +16,12 @@ def _without(spark: SparkSession, docs: DataFrame, rejected: DataFrame, name: st
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be found: null texts and those without a letter."""
-    predicted = language.predict_language(docs, language.fit_profiles(docs))
+    """Drop documents in which no language can be found: null texts and those without a letter.
+
+    Where no document has a label, all count as one language, so every text with a letter stays.
+    """
+    profiles = language.fit_profiles(docs) or {"unlabelled": [0]}
+    predicted = language.predict_language(docs, profiles)
     return _without(spark, docs, predicted.where(F.col("lang_pred") == language.UNKNOWN), "no_language")
 
 
