@@ -34,9 +34,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 200 bytes or more that other places hold too; a character cut in two goes as a whole."""
     others = tuple(c for c in docs.columns if c not in {"doc_id", "text", "n_chars"})
-    cut = repeats.cut_repeats(spark, docs, others)
-    whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    return cut.withColumn("text", whole).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cut = repeats.cut_repeats(spark, docs, others, whole_characters=True)
+    return cut.withColumn("text", F.col("kept").cast("string")).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

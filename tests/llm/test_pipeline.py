@@ -4,6 +4,8 @@ import pytest
 
 import corpus_pipeline
 
+from .conftest import words
+
 
 @pytest.mark.parametrize("label", [None, "en"])
 def test_texts_with_letters_stay_with_and_without_labels(spark, label):
@@ -11,3 +13,13 @@ def test_texts_with_letters_stay_with_and_without_labels(spark, label):
     docs = spark.createDataFrame([(i, text, label) for i, text in enumerate(texts)], "doc_id long, text string, lang string")
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1, 5}
+
+
+def test_cut_texts_keep_their_replacement_characters(spark):
+    """The passage starts and ends within characters: the ones around it share a byte with those of the other copy."""
+    passage = words(70, 60)
+    texts = {1: "a \ufffd b", 2: "x\ufffd 1é" + passage + "ê 2", 3: "y 3ĩ" + passage + "ë \ufffd4"}
+    docs = spark.createDataFrame([(i, text, len(text)) for i, text in texts.items()], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    kept = {1: "a \ufffd b", 2: "x\ufffd 1 2", 3: "y 3 \ufffd4"}
+    assert got == {i: (text, len(text)) for i, text in kept.items()}

@@ -144,14 +144,20 @@ def repeated_spans(spark: SparkSession, df: DataFrame) -> DataFrame:
     return sure.unionByName(more).groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
 
 
-def cut_repeats(spark: SparkSession, df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def _whole_characters(text: bytes, gone: np.ndarray) -> np.ndarray:
+    """Marks all bytes of each character of which some byte is marked."""
+    first = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)
+    return np.repeat(np.logical_or.reduceat(gone, first), np.diff(np.append(first, len(text))))
+
+
+def cut_repeats(spark: SparkSession, df: DataFrame, carry: tuple[str, ...] = (), whole_characters: bool = False) -> DataFrame:
     """Each row's text without repeated passages: ``doc_id, kept, n_bytes, n_removed, n_spans``.
 
     Columns of ``df`` named in ``carry`` stand before these; others are left out.
 
     Texts are UTF-8 bytes; null counts as empty. A byte goes if a 200-byte string over it also
     starts anywhere else, in the same document or another; all its copies go. ``kept`` (binary) may begin or
-    end within a character. Ids should be unique; a repeated row counts as another place.
+    end within a character, unless ``whole_characters`` makes characters go as a whole. Ids should be unique; a repeated row counts as another place.
     """
     first = ["doc_id", *carry]
     spans = stored(spark, repeated_spans(spark, df), "repeated_spans")
@@ -169,6 +175,8 @@ def cut_repeats(spark: SparkSession, df: DataFrame, carry: tuple[str, ...] = ())
                 np.add.at(ends, places[0].to_numpy(), 1)
                 np.add.at(ends, places[1].to_numpy(), -1)
                 gone = np.cumsum(ends)[:-1] > 0
+                if whole_characters:
+                    gone = _whole_characters(text, gone)
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
                 out.append((kept, len(text), len(text) - len(kept), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())))
             columns = zip(*out) if out else ((),) * 4
