@@ -15,6 +15,10 @@ def _without(spark: SparkSession, docs: DataFrame, rejected: DataFrame, name: st
     return docs.join(stored(spark, rejected.select("doc_id"), name), "doc_id", "left_anti").select(*docs.columns)
 
 
+# Documents that share this much of their five-word shingles count as copies.
+COPY_PERCENT = 80
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be found: null texts and those without a letter.
 
@@ -27,7 +31,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    groups = near_duplicates.near_duplicate_groups(spark, docs)
+    groups = near_duplicates.near_duplicate_groups(spark, docs, COPY_PERCENT)
     return _without(spark, docs, groups.where(~F.col("kept")), "near_duplicates")
 
 

@@ -15,6 +15,14 @@ def test_texts_with_letters_stay_with_and_without_labels(spark, label):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1, 5}
 
 
+def test_one_of_two_documents_that_share_over_80_percent_stays(spark):
+    """One word changed in 50 leaves 41 of 51 shingles, two leave 36 of 56."""
+    texts = [words(80, 50).split() for _ in range(3)]
+    texts[1][20] = texts[2][10] = texts[2][40] = "changed"
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()} == {0, 2}
+
+
 def test_cut_texts_keep_their_replacement_characters(spark):
     """The passage starts and ends within characters: the ones around it share a byte with those of the other copy."""
     passage = words(70, 60)

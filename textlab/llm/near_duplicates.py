@@ -14,6 +14,7 @@ buckets that still hold several groups are compared in full, in blocks and withi
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,15 +28,14 @@ from textlab.llm.components import connected_components
 from textlab.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-# A pair of similarity 0.85 agrees in no band once in two million times, one of 0.5 in every second case.
-BANDS, BAND_ROWS = 25, 5
-PLACES = BANDS * BAND_ROWS
+BAND_ROWS = 5
+# How often a pair that is just similar enough may agree in no band.
+MISSED = 1 / 1_700_000
 LEAST_PERCENT = 85
 # Buckets are compared in blocks of this many documents, so that a task holds two blocks' sets at most.
 BLOCK_DOCS = 1000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_SEEDS = (np.arange(1, 2 * PLACES + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))[:, None]
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -67,38 +67,45 @@ def shingle_reader():
     return shingles
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
-    """The sketch of a non-empty set: for each place the round that filled it and the smallest hash."""
-    places = np.full(PLACES, 2**64 - 1, np.uint64)
-    step, done = -(-8 * PLACES // len(shingles)), 0
-    while done < PLACES and (places == 2**64 - 1).any():
-        rounds = np.arange(done, min(PLACES, done + step), dtype=np.uint64)[:, None]
-        hashes = _mixed(shingles[None, :] ^ _SEEDS[done : done + len(rounds)])
-        to = (hashes >> np.uint64(32)) * np.uint64(PLACES) >> np.uint64(32)
+def band_count(percent: int) -> int:
+    """Bands that a sketch needs to propose pairs of this similarity: 25 for 85 percent, 37 for 80."""
+    return math.ceil(math.log(MISSED) / math.log(max(MISSED, 1 - (percent / 100) ** BAND_ROWS)))
+
+
+def sketch(shingles: np.ndarray, size: int) -> np.ndarray:
+    """The sketch of a non-empty set: for each of ``size`` places the round that filled it and the smallest hash."""
+    seeds = (np.arange(1, 2 * size + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))[:, None]
+    places = np.full(size, 2**64 - 1, np.uint64)
+    step, done = -(-8 * size // len(shingles)), 0
+    while done < size and (places == 2**64 - 1).any():
+        rounds = np.arange(done, min(size, done + step), dtype=np.uint64)[:, None]
+        hashes = _mixed(shingles[None, :] ^ seeds[done : done + len(rounds)])
+        to = (hashes >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)
         # Earlier rounds have smaller numbers, so the minimum over some rounds is that of the first to fill a place.
         np.minimum.at(places, to.ravel().astype(np.int64), (rounds << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)).ravel())
         done += len(rounds)
     for place in np.flatnonzero(places == 2**64 - 1).tolist():
-        places[place] = np.uint64((PLACES + place) << 32) | _mixed(shingles ^ _SEEDS[PLACES + place]).min() & np.uint64(0xFFFFFFFF)
+        places[place] = np.uint64((size + place) << 32) | _mixed(shingles ^ seeds[size + place]).min() & np.uint64(0xFFFFFFFF)
     return places
 
 
 def bands(places: np.ndarray) -> np.ndarray:
     """One number per band; different bands never share one but by a chance of 1 in 2^64."""
-    found = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in places.reshape(BANDS, BAND_ROWS).T:
+    found = np.arange(1, len(places) // BAND_ROWS + 1, dtype=np.uint64)
+    for column in places.reshape(-1, BAND_ROWS).T:
         found = _mixed(found * _FACTOR + column)
     return found.view(np.int64)
 
 
-def sketch_texts(df: DataFrame) -> DataFrame:
+def sketch_texts(df: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """``doc_id, n_shingles, set_key, bands`` of each row; equal sets have equal keys, an empty one has none."""
+    size = band_count(percent) * BAND_ROWS
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = shingle_reader()
         for batch in batches:
             sets = (shingles(text.as_py()) for text in batch["text"])
-            rows = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), bands(sketch(s))) if len(s) else (0, None, None) for s in sets]
+            rows = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), bands(sketch(s, size))) if len(s) else (0, None, None) for s in sets]
             columns = [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary()), pa.array([r[2] for r in rows], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_shingles", "set_key", "bands"])
 
@@ -164,7 +171,7 @@ def near_duplicate_groups(spark: SparkSession, df: DataFrame, percent: int = LEA
     document. A text without words (null, empty, blank) has no shingles and is a group of its own.
     Ids should be unique; rows that repeat an id and text are all kept or none.
     """
-    sketches = stored(spark, sketch_texts(df), "sketches")
+    sketches = stored(spark, sketch_texts(df, percent), "sketches")
     sets = sketches.where("set_key is not null").groupBy("set_key")
     nodes = stored(spark, sets.agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")), "shingle_sets")
 
