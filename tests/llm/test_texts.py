@@ -97,6 +97,15 @@ def test_languages_by_profile(spark):
     assert {r.lang_pred for r in language.predict_language(asked, {}).collect()} == {"und"}
 
 
+def test_rare_languages_and_copies_in_the_training_sample(spark):
+    """Few texts of a language are all learned from, and a text counts once however often it occurs."""
+    rows = [(words(200 + n, 12), "aa") for n in range(300)] + [("xyl wroq vunt", "bb"), ("ziep vunt", "bb"), ("qqq", "bb")]
+    profiles = language.fit_profiles(spark.createDataFrame(rows, "text string, lang string"), training_rows=5)
+    assert profiles.keys() == {"aa", "bb"}
+    copied = language.fit_profiles(spark.createDataFrame(rows + [("qqq", "bb")] * 40, "text string, lang string"), training_rows=5)
+    assert copied == profiles
+
+
 def test_fingerprints_tell_edited_from_other_texts(spark):
     text = words(40, 600)
     rows = [(1, text, text), (2, text, text[:3000] + words(41, 150)), (3, text, words(42, 600)), (4, None, ""), (5, "", "abc"), (6, "short text here", "short text her")]

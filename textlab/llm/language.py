@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from textlab.sources.tables import collect_small, read_table
 
 PROFILE_SIZE = 300
-# Profiles change little beyond this many labelled texts.
+# A profile changes little beyond this many texts of its language.
 TRAINING_ROWS = 20_000
 UNKNOWN = "und"
 
@@ -56,12 +56,13 @@ def _ranked(grams: np.ndarray, size: int) -> np.ndarray:
 def fit_profiles(df: DataFrame, training_rows: int = TRAINING_ROWS, size: int = PROFILE_SIZE) -> dict[str, list[int]]:
     """Learn a profile per value of ``lang`` from rows with ``text`` and ``lang``.
 
-    About ``training_rows`` rows are used, chosen by a hash of their text; nulls are left out. No
-    usable row gives no profile.
+    About ``training_rows`` texts of each language are used, chosen by their hash, or all if it has fewer. Copies
+    of a text count once; nulls are left out. No usable row gives no profile.
     """
     labelled = df.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    share = min(1.0, training_rows / max(1, df.where(F.col("lang").isNotNull()).count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(round(share * 1_000_000)))
+    shares = labelled.groupBy("lang").agg((F.lit(training_rows) / F.approx_count_distinct("text")).alias("share"))
+    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000_000)) / 1_000_000_000
+    chosen = labelled.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("lang", "text").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = GramCounter()
