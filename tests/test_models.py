@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from textlab.operators import linear as LM
-from textlab.operators.optim import fit_linear
+from textlab.operators.optim import fit_linear, pack_rows
 
 
 def _problem(seed=3, n=120, d=15):
@@ -60,6 +60,40 @@ def test_optimizer_reaches_the_optimum(spark, loss, penalize):
     assert abs(res.intercept - want[-1]) < 1e-7
 
 
+def _exact_hinge(x, y, rounds=3_000):
+    """The plain hinge optimum by coordinate ascent on the dual, one row at a time until nothing moves."""
+    xa = np.hstack([x, np.ones((len(y), 1))])
+    s, size, alpha, w = np.where(y == 1, 1.0, -1.0), (xa * xa).sum(axis=1), np.zeros(len(y)), np.zeros(xa.shape[1])
+    for _ in range(rounds):
+        moved = 0.0
+        for i in range(len(y)):
+            new = min(max(alpha[i] + (1 - s[i] * xa[i].dot(w)) / size[i], 0.0), 1.0)
+            w += (new - alpha[i]) * s[i] * xa[i]
+            moved, alpha[i] = max(moved, abs(new - alpha[i])), new
+        if moved < 1e-12:
+            break
+    return w
+
+
+def test_hinge_margins_are_close_to_the_exact_solution(spark):
+    x, y = _problem()
+    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1.0)
+    res = fit_linear(_vectors(spark, x, y), x.shape[1], "hinge")
+    want = _exact_hinge(x, y)
+    assert np.max(np.abs(x @ (res.weights - want[:-1]) + res.intercept - want[-1])) < 0.01
+
+
+def test_one_partition_gives_several_blocks(spark):
+    """12 nonzeros at most in a block, and one row with more stands alone."""
+    rows = [(i, i % 2, list(range(n)), [float(i)] * n) for i, n in enumerate([5, 5, 5, 0, 20, 3, 3])]
+    df = spark.createDataFrame(rows, "essay_id long, label int, indices array<int>, values array<double>").coalesce(1)
+    blocks = pack_rows(df, most=12)
+    got = [(len(y), len(value), value.sum()) for y, _, _, value, *_ in blocks.collect()]
+    assert blocks.getNumPartitions() == 1
+    assert got == [(2, 10, 5.0), (2, 5, 10.0), (1, 20, 80.0), (2, 6, 33.0)]
+    blocks.unpersist()
+
+
 def _training(spark):
     docs = spark.createDataFrame(
         [

@@ -1,36 +1,48 @@
-"""Linear text classifiers over TF-IDF weights: Naive Bayes, logistic regression, linear SVM.
+"""Linear text classifiers over TF-IDF weights: Naive Bayes, logistic regression, linear SVMs.
 
-All three end as one coefficient per vocabulary term plus an intercept, and
+All of them end as one coefficient per vocabulary term plus an intercept, and
 predict class 1 when the margin ``w·x + b`` is positive, so scoring, top
-features and saving are shared.
+features and saving are shared. Scoring needs a document's own row only, so it
+works on a stream as it does on a table.
 """
 
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+import pandas as pd
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from textlab.functions import text as T
 from textlab.operators import features as feat
-from textlab.operators.optim import fit_linear, pack_rows
+from textlab.operators.optim import FitResult, Problem, fit_hinge, fit_problems, pack_rows, sum_blocks
+from textlab.session import ship_by_value
 
 
 @dataclass
 class LinearTextModel:
-    """TF-IDF features plus ``(term_id, term, coefficient)`` and an intercept."""
+    """TF-IDF features plus one coefficient per term id and an intercept."""
 
     tfidf: feat.TfidfModel
-    coefficients: DataFrame  # term_id, term, coefficient
+    weights: np.ndarray
     intercept: float
     kind: str
 
+    @cached_property
+    def coefficients(self) -> DataFrame:
+        """``term_id, term, coefficient`` for each vocabulary term."""
+        terms = self.tfidf.table[0]
+        rows = pd.DataFrame({"term_id": np.arange(len(terms), dtype=np.int32), "term": terms, "coefficient": self.weights})
+        return self.tfidf.vocabulary.sparkSession.createDataFrame(rows, "term_id int, term string, coefficient double")
+
     def coefficient_table(self) -> DataFrame:
         """``term, coefficient`` per vocabulary term plus a null-term row with the intercept."""
         b = self.coefficients.sparkSession.createDataFrame([(None, float(self.intercept))], "term string, coefficient double")
@@ -39,17 +51,7 @@ class LinearTextModel:
     def margins(self, docs: DataFrame, id_col: str = "essay_id", clean_col: str = "clean_text",
                 keep: tuple[str, ...] = ()) -> DataFrame:
         """``id, *keep, margin, prediction`` for every document, also those with no known term."""
-        docs = feat.by_document(docs.select(id_col, clean_col, *keep), id_col)
-        weights = self.tfidf.transform(docs, id_col, clean_col)
-        coef = self.coefficients.select("term_id", "coefficient")
-        coef = F.broadcast(coef) if self.tfidf._bounded() else coef
-        dots = weights.join(coef, "term_id").groupBy(id_col).agg(
-            F.sum(F.col("weight") * F.col("coefficient")).alias("_dot")
-        )
-        margin = F.lit(float(self.intercept)) + F.coalesce(F.col("_dot"), F.lit(0.0))
-        return docs.join(dots, id_col, "left").select(
-            id_col, *keep, margin.alias("margin"), (margin > 0).cast("int").alias("prediction")
-        )
+        return score_models({self.kind: self}, docs, id_col, clean_col, keep).drop("model")
 
     def save(self, path: str) -> None:
         """Write vocabulary, coefficients and settings under ``path``."""
@@ -69,43 +71,72 @@ class LinearTextModel:
         spark.createDataFrame([(json.dumps(settings),)], "settings string").coalesce(1).write.text(f"{path}/settings")
 
     @classmethod
-    def load(cls, spark, path: str) -> "LinearTextModel":
+    def load(cls, spark: SparkSession, path: str) -> "LinearTextModel":
         settings = json.loads(spark.read.text(f"{path}/settings").first()[0])
         vocab = spark.read.parquet(f"{path}/vocabulary")
         tfidf = feat.TfidfModel(
             vocab, settings["n_docs"], settings["stop_words"], settings["ngram_max"],
             settings["min_df"], settings["max_features"],
         )
-        return cls(tfidf, spark.read.parquet(f"{path}/coefficients"), settings["intercept"], settings["kind"])
+        rows = feat.collect_small(spark.read.parquet(f"{path}/coefficients").select("term_id", "coefficient"), feat.MOST_TERMS)
+        return cls(tfidf, np.array([r.coefficient for r in sorted(rows)], float), settings["intercept"], settings["kind"])
 
 
 def top_features(model: LinearTextModel, n: int = 20) -> DataFrame:
-    """``direction, rank, term, coefficient``: the n largest ('ai') and n smallest ('human')."""
-    c = model.coefficients.select("term", "coefficient")
-    up = c.orderBy(F.desc("coefficient"), "term").limit(n)
-    down = c.orderBy("coefficient", "term").limit(n)
-
-    def ranked(df, direction, order):
-        return df.select(
-            F.lit(direction).alias("direction"),
-            F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-            "term",
-            "coefficient",
-        )
+    """``direction, rank, term, coefficient``: the n largest ('ai') and n smallest ('human'), ties by term.
+
+    Coefficients that differ by rounding only count as equal.
+    """
+    order = F.round("coefficient", 10)
+
+    def ranked(direction, by):
+        top = model.coefficients.orderBy(by, "term").limit(n)
+        rank = F.row_number().over(Window.orderBy(by, "term")).cast("int")
+        return top.select(F.lit(direction).alias("direction"), rank.alias("rank"), "term", "coefficient")
+
+    return ranked("ai", order.desc()).unionByName(ranked("human", order.asc()))
 
-    return ranked(up, "ai", [F.desc("coefficient"), "term"]).unionByName(
-        ranked(down, "human", [F.asc("coefficient"), "term"])
-    )
+
+def strongest_terms(model: LinearTextModel, packed: DataFrame, n: int = 20, id_col: str = "essay_id") -> DataFrame:
+    """``id, rank, term, contribution, occurrences``: what counts most for class 1 in each document that gets class 1.
+
+    A contribution is coefficient times weight; the ``n`` highest positive ones are listed, ties by
+    term. A document without any has one row, with nulls after its rank.
+    """
+    (terms, idf), weights, intercept = model.tfidf.table, model.weights, model.intercept
+
+    def contributions(batch: pa.RecordBatch):
+        rows, names = batch.num_rows, pa.array(terms, pa.string())
+        row, term, value = feat.sparse_rows(batch, names)
+        parts = feat.unit_length(row, value * idf[term], rows) * weights[term]
+        margin = np.bincount(row, parts, rows) + intercept
+        up = (parts > 0) & (margin[row] > 0)
+        tf = np.rint(np.exp(value[up] - 1)).astype(np.int64)
+        columns = (names.take(pa.array(term[up])), parts[up], tf)
+        return pa.array(margin), *(feat.as_lists(row[up], c, rows) for c in columns)
+
+    found = feat.map_rows(packed, "margin double, t array<string>, c array<double>, o array<bigint>", contributions)
+    ordered = F.array_sort(F.transform(F.arrays_zip("t", "c", "o"), lambda x: F.struct((-x["c"]).alias("down"), x["t"].alias("t"), x["o"].alias("o"))))
+    top = found.where("margin > 0").select(id_col, F.posexplode_outer(F.slice(ordered, 1, n)).alias("at", "x"))
+    return top.select(id_col, (F.coalesce("at", F.lit(0)) + 1).cast("int").alias("rank"), F.col("x.t").alias("term"),
+                      (-F.col("x.down")).alias("contribution"), F.col("x.o").alias("occurrences"))
 
 
 @dataclass
 class TrainingSet:
-    """Training documents turned into TF-IDF weights, ready for any of the learners."""
+    """Training documents turned into TF-IDF vectors, ready for any of the learners."""
 
     tfidf: feat.TfidfModel
-    weights: DataFrame  # essay_id, label, term_id, weight
-    docs: DataFrame  # essay_id, label
-    n_terms: int
+    vectors: DataFrame  # essay_id, label, indices, values
+
+    @property
+    def n_terms(self) -> int:
+        return self.tfidf.size
+
+    @property
+    def weights(self) -> DataFrame:
+        """``essay_id, label, term_id, weight`` for each nonzero."""
+        return feat.vector_weights(self.vectors)
 
 
 def training_set(
@@ -120,24 +151,62 @@ def training_set(
 ) -> TrainingSet:
     """Fit vocabulary and idf on ``docs`` and weight them.
 
-    Term counts are made once and checkpointed; the vocabulary and the weights
-    both read them, and the weights are checkpointed for the learners. The
-    cleaned texts are cached only while these are built.
+    The packed terms are cached while the vocabulary is counted and the vectors
+    are made; the vectors are checkpointed for the learners.
     """
-    docs = docs.select(id_col, label_col, clean_col).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = feat.term_counts(docs, stop_words, id_col, clean_col, (label_col,), ngram_max).checkpoint()
-    n_docs = docs.count()
-    tfidf = feat.fit_tfidf_counts(counts, n_docs, stop_words, min_df, max_features, ngram_max)
-    weights = tfidf.weights(counts, id_col, keep=(label_col,)).checkpoint()
-    labels = docs.select(id_col, label_col).checkpoint()
-    docs.unpersist()
-    return TrainingSet(tfidf, weights, labels, tfidf.size)
+    packed = feat.packed_terms(docs, stop_words, id_col, clean_col, (label_col,), ngram_max).persist(StorageLevel.MEMORY_AND_DISK)
+    tfidf = feat.fit_tfidf_packed(packed, stop_words, min_df, max_features, ngram_max)
+    vectors = tfidf.vectors(packed).checkpoint()
+    packed.unpersist()
+    return TrainingSet(tfidf, vectors)
+
 
+def _class_sums(blocks: RDD, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """Summed weights per class and term, and rows per class; class 0 first."""
 
-def _coefficients(ts: TrainingSet, w: np.ndarray) -> DataFrame:
-    spark = ts.weights.sparkSession
-    coef = spark.createDataFrame([(int(i), float(v)) for i, v in enumerate(w)], "term_id int, coefficient double")
-    return ts.tfidf.vocabulary.select("term_id", "term").join(coef, "term_id")
+    def sums(b):
+        of = (b.y[b.row] > 0).astype(np.int64)
+        s = np.bincount(of * n_terms + b.feature, b.value, 2 * n_terms).reshape(2, n_terms)
+        return {0: (s, np.bincount((b.y > 0).astype(np.int64), minlength=2))}
+
+    if blocks.isEmpty():
+        return np.zeros((2, n_terms)), np.zeros(2, np.int64)
+    return sum_blocks(blocks, sums)[0]
+
+
+def _bayes(tfidf: feat.TfidfModel, sums: np.ndarray, rows: np.ndarray, alpha: float) -> LinearTextModel:
+    theta = np.log(sums + alpha) - np.log(sums.sum(axis=1, keepdims=True) + alpha * tfidf.size)
+    n0, n1 = rows
+    b = float(np.log(n1 / n0)) if n1 and n0 else (float("inf") if n1 else float("-inf"))
+    return LinearTextModel(tfidf, theta[1] - theta[0], b, "naive_bayes")
+
+
+def _linear(ts: TrainingSet, result: FitResult, kind: str) -> LinearTextModel:
+    return LinearTextModel(ts.tfidf, result.weights, result.intercept, kind)
+
+
+def logistic_problem(C: float = 1.0) -> Problem:
+    """L2 logistic regression: minimize 0.5|w|^2 + C sum ln(1 + exp(-y m)); b not penalized."""
+    return Problem("logistic", C, False)
+
+
+def svm_problem(C: float = 1.0) -> Problem:
+    """Linear SVM: minimize 0.5(|w|^2 + b^2) + C sum max(0, 1 - y m)^2."""
+    return Problem("squared_hinge", C, True)
+
+
+def _fit(ts: TrainingSet, label_col: str, fit) -> LinearTextModel:
+    blocks = pack_rows(ts.vectors, label_col)
+    try:
+        return fit(blocks)
+    finally:
+        blocks.unpersist()
+
+
+def fit_bayes_family(ts: TrainingSet, alphas: Sequence[float], label_col: str = "label") -> dict[float, LinearTextModel]:
+    """One Naive Bayes model for each smoothing value, from one pass over the training rows."""
+    sums = _fit(ts, label_col, lambda blocks: _class_sums(blocks, ts.n_terms))
+    return {a: _bayes(ts.tfidf, *sums, a) for a in alphas}
 
 
 def fit_naive_bayes(ts: TrainingSet, alpha: float = 1.0, label_col: str = "label") -> LinearTextModel:
@@ -147,120 +216,93 @@ def fit_naive_bayes(ts: TrainingSet, alpha: float = 1.0, label_col: str = "label
     weights of class c; w = theta(1) - theta(0); b = ln(n1 / n0), counting
     documents with no kept term.
     """
-    sums = ts.weights.groupBy("term_id").agg(
-        F.sum(F.when(F.col(label_col) == 1, F.col("weight")).otherwise(0.0)).alias("s1"),
-        F.sum(F.when(F.col(label_col) == 0, F.col("weight")).otherwise(0.0)).alias("s0"),
-    )
-    totals = ts.weights.agg(
-        F.sum(F.when(F.col(label_col) == 1, F.col("weight")).otherwise(0.0)).alias("t1"),
-        F.sum(F.when(F.col(label_col) == 0, F.col("weight")).otherwise(0.0)).alias("t0"),
-    ).first()
-    counts = ts.docs.agg(
-        F.count_if(F.col(label_col) == 1).alias("n1"), F.count_if(F.col(label_col) == 0).alias("n0")
-    ).first()
-    v = float(ts.n_terms)
-    t1, t0 = float(totals["t1"] or 0.0), float(totals["t0"] or 0.0)
-    s1 = F.coalesce(F.col("s1"), F.lit(0.0))
-    s0 = F.coalesce(F.col("s0"), F.lit(0.0))
-    w = (F.log(s1 + alpha) - F.lit(float(np.log(t1 + alpha * v)))) - (
-        F.log(s0 + alpha) - F.lit(float(np.log(t0 + alpha * v)))
-    )
-    coef = ts.tfidf.vocabulary.select("term_id", "term").join(sums, "term_id", "left").select(
-        "term_id", "term", w.alias("coefficient")
-    )
-    n1, n0 = counts["n1"], counts["n0"]
-    b = float(np.log(n1 / n0)) if n1 and n0 else (float("inf") if n1 else float("-inf"))
-    return LinearTextModel(ts.tfidf, coef.checkpoint(), b, "naive_bayes")
+    return fit_bayes_family(ts, (alpha,), label_col)[alpha]
 
 
-def _vectors(ts: TrainingSet, label_col: str) -> DataFrame:
-    return feat.document_vectors(ts.weights, ts.docs, label_col=label_col)
+def fit_logistic(ts: TrainingSet, C: float = 1.0, label_col: str = "label", max_iter: int = 1000) -> LinearTextModel:
+    return _fit(ts, label_col, lambda b: _linear(ts, fit_problems(b, ts.n_terms, [logistic_problem(C)], max_iter)[0], "logistic"))
 
 
-def fit_logistic(
-    ts: TrainingSet, C: float = 1.0, label_col: str = "label", max_iter: int = 1000, blocks=None
-) -> LinearTextModel:
-    """L2 logistic regression: minimize 0.5|w|^2 + C sum ln(1 + exp(-y m)); b not penalized."""
-    res = fit_linear(_vectors(ts, label_col), ts.n_terms, "logistic", C, False, label_col, max_iter, blocks=blocks)
-    return LinearTextModel(ts.tfidf, _coefficients(ts, res.weights).checkpoint(), res.intercept, "logistic")
+def fit_squared_hinge_svm(ts: TrainingSet, C: float = 1.0, label_col: str = "label", max_iter: int = 1000) -> LinearTextModel:
+    return _fit(ts, label_col, lambda b: _linear(ts, fit_problems(b, ts.n_terms, [svm_problem(C)], max_iter)[0], "linear_svm"))
 
 
-def fit_squared_hinge_svm(
-    ts: TrainingSet, C: float = 1.0, label_col: str = "label", max_iter: int = 1000, blocks=None
-) -> LinearTextModel:
-    """Linear SVM: minimize 0.5(|w|^2 + b^2) + C sum max(0, 1 - y m)^2."""
-    res = fit_linear(_vectors(ts, label_col), ts.n_terms, "squared_hinge", C, True, label_col, max_iter,
-                     blocks=blocks)
-    return LinearTextModel(ts.tfidf, _coefficients(ts, res.weights).checkpoint(), res.intercept, "linear_svm")
+def fit_hinge_svm(ts: TrainingSet, C: float = 1.0, label_col: str = "label") -> LinearTextModel:
+    """Linear SVM with plain hinge loss: minimize 0.5(|w|^2 + b^2) + C sum max(0, 1 - y m)."""
+    return _fit(ts, label_col, lambda b: _linear(ts, fit_hinge(b, ts.n_terms, C), "hinge_svm"))
 
 
 def fit_all(ts: TrainingSet, label_col: str = "label") -> dict[str, LinearTextModel]:
     """Naive Bayes, logistic regression and the squared-hinge SVM on one training set.
 
-    The rows are packed into cached blocks once for both iterative learners.
-    Each L-BFGS step is a short Spark job over a few blocks, so the three fits
-    run as concurrent jobs from their own threads and share the executors
-    instead of waiting for one another.
+    The rows are packed once, and each pass over them serves both iterative learners.
     """
-    blocks = pack_rows(_vectors(ts, label_col), label_col)
-    try:
-        with ThreadPoolExecutor(max_workers=3) as pool:
-            futures = {
-                "naive_bayes": pool.submit(fit_naive_bayes, ts, label_col=label_col),
-                "logistic": pool.submit(fit_logistic, ts, label_col=label_col, blocks=blocks),
-                "linear_svm": pool.submit(fit_squared_hinge_svm, ts, label_col=label_col, blocks=blocks),
-            }
-            return {name: f.result() for name, f in futures.items()}
-    finally:
-        blocks.unpersist()
 
+    def fit(blocks):
+        logistic, svm = fit_problems(blocks, ts.n_terms, [logistic_problem(), svm_problem()])
+        return {
+            "naive_bayes": _bayes(ts.tfidf, *_class_sums(blocks, ts.n_terms), 1.0),
+            "logistic": _linear(ts, logistic, "logistic"),
+            "linear_svm": _linear(ts, svm, "linear_svm"),
+        }
 
-def score_models(
+    return _fit(ts, label_col, fit)
+
+
+def all_margins(
     models: dict[str, LinearTextModel],
     docs: DataFrame,
     id_col: str = "essay_id",
     clean_col: str = "clean_text",
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``model, id, *keep, margin, prediction`` of every model for every document.
+    """``id, *keep, margins``: for every document an array with each model's margin, in the order of ``models``.
 
     The models share one TF-IDF fit, so each document is tokenized and weighted
-    once: the coefficients of all models sit side by side in one bounded table
-    keyed by term, and one aggregate per document gives every model's dot
-    product. Documents with no known term get the intercepts alone.
+    once. A row's products are added in the order of its terms, so equal texts
+    get equal margins. Documents with no known term get the intercepts alone.
     """
     names = list(models)
     tfidf = models[names[0]].tfidf
     if any(models[n].tfidf is not tfidf for n in names):
         raise ValueError("models scored together must share one TF-IDF fit")
-    docs = feat.by_document(docs.select(id_col, clean_col, *keep), id_col)
-    weights = tfidf.transform(docs, id_col, clean_col)
-    stacked = None
-    for i, n in enumerate(names):
-        part = models[n].coefficients.select("term_id", F.lit(i).alias("_m"), "coefficient")
-        stacked = part if stacked is None else stacked.unionByName(part)
-    side = stacked.groupBy("term_id").agg(
-        *[F.sum(F.when(F.col("_m") == i, F.col("coefficient"))).alias(f"_c{i}") for i in range(len(names))]
-    )
-    side = F.broadcast(side) if tfidf._bounded() else side
-    dots = weights.join(side, "term_id").groupBy(id_col).agg(
-        *[F.sum(F.col("weight") * F.coalesce(F.col(f"_c{i}"), F.lit(0.0))).alias(f"_d{i}") for i in range(len(names))]
-    )
-    per_model = F.inline(F.array(*[
-        F.struct(
-            F.lit(n).alias("model"),
-            (F.lit(float(models[n].intercept)) + F.coalesce(F.col(f"_d{i}"), F.lit(0.0))).alias("margin"),
-        )
-        for i, n in enumerate(names)
-    ]))
-    scored = docs.join(dots, id_col, "left").select(id_col, *keep, per_model)
-    return scored.select("model", id_col, *keep, "margin", (F.col("margin") > 0).cast("int").alias("prediction"))
+    terms, idf = tfidf.table
+    weights, intercepts = [models[n].weights for n in names], [float(models[n].intercept) for n in names]
+
+    def score(batch: pa.RecordBatch):
+        rows = batch.num_rows
+        row, term, value = feat.sparse_rows(batch, pa.array(terms, pa.string()))
+        value = feat.unit_length(row, value * idf[term], rows)
+        margins = np.stack([np.bincount(row, value * w[term], rows) + b for w, b in zip(weights, intercepts)], axis=1)
+        ends = pa.array(np.arange(rows + 1, dtype=np.int32) * len(names))
+        return [pa.ListArray.from_arrays(ends, pa.array(margins.ravel()))]
+
+    return feat.map_rows(tfidf.pack(docs, id_col, clean_col, keep), "margins array<double>", score)
+
+
+def by_model(margins: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per document and model: ``model``, the other columns, ``margin, prediction``."""
+    others = [c for c in margins.columns if c != "margins"]
+    per_model = F.inline(F.array(*[F.struct(F.lit(n).alias("model"), F.col("margins")[i].alias("margin")) for i, n in enumerate(names)]))
+    return margins.select(*others, per_model).select("model", *others, "margin", (F.col("margin") > 0).cast("int").alias("prediction"))
+
+
+def score_models(
+    models: dict[str, LinearTextModel],
+    docs: DataFrame,
+    id_col: str = "essay_id",
+    clean_col: str = "clean_text",
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """``model, id, *keep, margin, prediction`` of every model for every document."""
+    return by_model(all_margins(models, docs, id_col, clean_col, keep), list(models))
 
 
 LEARNERS = {
-    "naive_bayes": lambda ts, **kw: fit_naive_bayes(ts, **kw),
-    "logistic": lambda ts, **kw: fit_logistic(ts, **kw),
-    "linear_svm": lambda ts, **kw: fit_squared_hinge_svm(ts, **kw),
+    "naive_bayes": fit_naive_bayes,
+    "logistic": fit_logistic,
+    "linear_svm": fit_squared_hinge_svm,
+    "hinge_svm": fit_hinge_svm,
 }
 
 
@@ -299,3 +341,6 @@ class FittedTextPipeline:
                 keep: tuple[str, ...] = ()) -> DataFrame:
         clean = docs.withColumn("clean_text", T.clean_text(text_col))
         return self.model.margins(clean, id_col, "clean_text", keep)
+
+
+ship_by_value(__name__)

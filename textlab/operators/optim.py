@@ -1,104 +1,117 @@
-"""Distributed L-BFGS for L2-regularized linear models over sparse rows.
-
-The training rows are packed once into per-partition CSR blocks and kept in
-executor memory (spilling to disk). Each objective evaluation broadcasts the
-weight vector, computes loss and gradient per block with NumPy, and sums the
-block results with a tree reduction, so only model-sized vectors reach the
-driver. This is the pattern MLlib's own linear learners use; it is needed here
-because MLlib has no squared-hinge loss.
+"""Distributed training of L2-regularized linear models over sparse rows.
+
+The training rows are packed once into blocks of bounded size, kept in executor
+memory (spilling to disk). Each pass over them broadcasts the points to look at,
+computes losses and gradients per block with NumPy and sums them, so only
+model-sized vectors reach the driver. Several problems can be solved over the
+same blocks: a pass then serves all of them. This path exists because MLlib has
+no squared-hinge loss and fits one model at a time.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Generator, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import StorageLevel
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from textlab.session import ship_by_value
 
+# Nonzeros in a block, about 16 bytes each.
+BLOCK_NONZEROS = 1_000_000
 
-def _pack(rows):
-    labels, indptr, indices, values = [], [0], [], []
-    for r in rows:
-        labels.append(1.0 if r[0] == 1 else -1.0)
-        idx = np.asarray(r[1], dtype=np.int64)
-        indices.append(idx)
-        values.append(np.asarray(r[2], dtype=np.float64))
-        indptr.append(indptr[-1] + len(idx))
-    if not labels:
-        return
-    yield (
-        np.asarray(labels),
-        np.asarray(indptr, dtype=np.int64),
-        np.concatenate(indices) if indices else np.zeros(0, np.int64),
-        np.concatenate(values) if values else np.zeros(0),
-    )
 
+@dataclass
+class Block:
+    """Some training rows: labels in {-1, +1} and the nonzeros with their row and feature.
 
-# Nonzeros per block: enough work per task that a pass is not dominated by task
-# start-up; at least half the cores get a block.
-BLOCK_NONZEROS = 4_000_000
-
-
-def pack_rows(vectors: DataFrame, label_col: str = "label", partitions: int | None = None):
-    """Cache ``label, indices, values`` rows as CSR blocks (y in {-1, +1}).
-
-    Without ``partitions`` the rows are coalesced (no shuffle) to about
-    ``BLOCK_NONZEROS`` nonzeros per block.
+    ``factors``, if present, holds for each row and problem what the row's values are
+    multiplied by in that problem; NaN leaves the row out of it. ``held`` is the rows'
+    state in a search that keeps some. Data sets hold the fields of blocks as plain tuples.
     """
-    rows = vectors.select(label_col, "indices", "values")
-    if partitions is None:
-        nnz = rows.agg(F.sum(F.size("indices"))).first()[0] or 0
-        cores = vectors.sparkSession.sparkContext.defaultParallelism
-        wanted = max(math.ceil(nnz / BLOCK_NONZEROS), cores // 2, 1)
-        partitions = min(rows.rdd.getNumPartitions(), wanted)
-    rows = rows.coalesce(partitions)
-    return rows.rdd.mapPartitions(_pack).persist(StorageLevel.MEMORY_AND_DISK)
 
+    y: np.ndarray
+    row: np.ndarray
+    feature: np.ndarray
+    value: np.ndarray
+    factors: np.ndarray | None = None
+    held: np.ndarray | None = None
+
+    @property
+    def fields(self) -> tuple:
+        return self.y, self.row, self.feature, self.value, self.factors, self.held
+
+
+def cut_blocks(batch: pa.RecordBatch, label_col: str, most: int, members_col: str | None = None) -> Iterator[Block]:
+    """Blocks of at most ``most`` nonzeros, or of one row that has more."""
+    indices, values = batch["indices"], batch["values"]
+    ends = np.concatenate([[0], np.cumsum(indices.value_lengths().to_numpy(zero_copy_only=False))])
+    feature, value = indices.flatten().to_numpy(), values.flatten().to_numpy()
+    y = np.where(batch[label_col].to_numpy(zero_copy_only=False) == 1, 1.0, -1.0)
+    factors = None
+    if members_col:
+        members = batch[members_col].flatten().to_numpy(zero_copy_only=False).reshape(len(y), -1)
+        factors = np.where(members, 1.0, np.nan)
+    first = 0
+    while first < len(y):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + most, "right")) - 1)
+        part = slice(ends[first], ends[last])
+        row = np.repeat(np.arange(last - first, dtype=np.int32), np.diff(ends[first : last + 1]))
+        yield Block(y[first:last], row, feature[part], value[part], None if factors is None else factors[first:last].copy())
+        first = last
+
+
+def pack_rows(
+    vectors: DataFrame,
+    label_col: str = "label",
+    most: int = BLOCK_NONZEROS,
+    members_col: str | None = None,
+    finish: Callable[[Block], None] | None = None,
+) -> RDD:
+    """Cache ``label, indices, values`` rows as blocks; a partition gives as many as its rows need.
+
+    ``members_col`` names an array with one boolean per problem that tells whether the row
+    takes part, and ``finish`` may then set the factors of the rows that do.
+    """
 
-def _margins(block, theta):
-    y, indptr, idx, val = block
-    w, b = theta[:-1], theta[-1]
-    rows = np.repeat(np.arange(len(y)), np.diff(indptr))
-    m = np.bincount(rows, weights=val * w[idx], minlength=len(y)) + b
-    return y, rows, idx, val, m
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in cut_blocks(batch, label_col, most, members_col):
+                if finish:
+                    finish(block)
+                yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(block.fields)], pa.binary())], ["block"])
 
+    packed = vectors.select(label_col, "indices", "values", *([members_col] if members_col else [])).mapInArrow(pack, "block binary")
+    return packed.rdd.map(lambda r: pickle.loads(r.block)).persist(StorageLevel.MEMORY_AND_DISK)
 
-def _scatter(rows, idx, val, dz, size):
-    g = np.zeros(size + 1)
-    g[:-1] = np.bincount(idx, weights=val * dz[rows], minlength=size)
-    g[-1] = dz.sum()
-    return g
 
+def logistic_loss(z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """ln(1 + exp(-z)) and its derivative."""
+    return np.logaddexp(0.0, -z), -np.exp(-np.logaddexp(0.0, z))
 
-def logistic_block(block, theta):
-    """Sum over a block of ln(1 + exp(-y m)) and its gradient."""
-    y, rows, idx, val, m = _margins(block, theta)
-    z = y * m
-    loss = np.logaddexp(0.0, -z).sum()
-    dz = -y / (1.0 + np.exp(z))
-    return loss, _scatter(rows, idx, val, dz, len(theta) - 1)
 
+def squared_hinge_loss(z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """max(0, 1 - z)^2 and its derivative."""
+    r = np.maximum(0.0, 1.0 - z)
+    return r * r, -2.0 * r
 
-def squared_hinge_block(block, theta):
-    """Sum over a block of max(0, 1 - y m)^2 and its gradient."""
-    y, rows, idx, val, m = _margins(block, theta)
-    r = np.maximum(0.0, 1.0 - y * m)
-    loss = (r * r).sum()
-    dz = -2.0 * y * r
-    return loss, _scatter(rows, idx, val, dz, len(theta) - 1)
 
+LOSSES: dict[str, Callable] = {"logistic": logistic_loss, "squared_hinge": squared_hinge_loss}
 
-LOSSES: dict[str, Callable] = {"logistic": logistic_block, "squared_hinge": squared_hinge_block}
 
+@dataclass
+class Problem:
+    """Minimize 0.5*|w|^2 (+ 0.5*b^2) + C * sum(loss); ``scale`` multiplies each feature, ``column`` picks the factors."""
 
-def _add(a, b):
-    return a[0] + b[0], a[1] + b[1]
+    loss: str = "logistic"
+    C: float = 1.0
+    penalize_intercept: bool = False
+    scale: np.ndarray | None = None
+    column: int | None = None
 
 
 @dataclass
@@ -110,10 +123,56 @@ class FitResult:
     iterations: int
 
 
-def minimize_lbfgs(f: Callable, x0: np.ndarray, max_iter: int = 1000, gtol: float = 1e-9, memory: int = 30):
-    """L-BFGS with a backtracking Armijo line search; ``f`` returns (value, gradient)."""
+def block_margins(block: Block, theta: np.ndarray, problem: Problem) -> np.ndarray:
+    """w·x + b of each row; NaN for rows that the problem leaves out."""
+    w = theta[:-1] if problem.scale is None else theta[:-1] * problem.scale
+    m = np.bincount(block.row, block.value * w[block.feature], len(block.y))
+    return (m if problem.column is None else m * block.factors[:, problem.column]) + theta[-1]
+
+
+def block_sum(block: Block, slope: np.ndarray, problem: Problem, features: int) -> np.ndarray:
+    """The rows' vectors (with a 1 for the intercept), each times its ``slope``, summed."""
+    by_row = slope if problem.column is None else slope * np.nan_to_num(block.factors[:, problem.column])
+    total = np.zeros(features + 1)
+    total[:-1] = np.bincount(block.feature, block.value * by_row[block.row], features)
+    if problem.scale is not None:
+        total[:-1] *= problem.scale
+    total[-1] = slope.sum()
+    return total
+
+
+def block_loss(block: Block, theta: np.ndarray, problem: Problem) -> tuple[float, np.ndarray]:
+    """The problem's loss over a block and its gradient."""
+    z = block.y * block_margins(block, theta, problem)
+    loss, slope = LOSSES[problem.loss](z)
+    if problem.column is not None:
+        used = ~np.isnan(z)
+        loss, slope = np.where(used, loss, 0.0), np.where(used, slope, 0.0)
+    return loss.sum(), block_sum(block, slope * block.y, problem, len(theta) - 1)
+
+
+def sum_blocks(blocks: RDD, compute: Callable[[Block], dict]) -> dict:
+    """Add up the tuples that ``compute`` gives per key for each block."""
+
+    def add(a: dict, b: dict) -> dict:
+        return {k: tuple(x + y for x, y in zip(a[k], b[k])) for k in a}
+
+    # With few partitions one stage is faster than a tree of them.
+    return blocks.map(lambda fields: compute(Block(*fields))).treeReduce(add, depth=1 if blocks.getNumPartitions() <= 64 else 2)
+
+
+Search = Generator[np.ndarray, tuple[float, np.ndarray], tuple[np.ndarray, float, np.ndarray, int]]
+
+
+def lbfgs(x0: np.ndarray, max_iter: int = 1000, gtol: float = 1e-9, memory: int = 30) -> Search:
+    """L-BFGS with a backtracking Armijo line search.
+
+    A generator: it yields a point and is sent the value and gradient there, so
+    that one pass over the data can serve several searches. Returns the point
+    found, its value, its gradient and the iterations.
+    """
     x = x0.copy()
-    fx, g = f(x)
+    fx, g = yield x
     s_hist: list[np.ndarray] = []
     y_hist: list[np.ndarray] = []
     it = 0
@@ -145,7 +204,7 @@ def minimize_lbfgs(f: Callable, x0: np.ndarray, max_iter: int = 1000, gtol: floa
         step = 1.0
         while True:
             xn = x + step * d
-            fn, gn = f(xn)
+            fn, gn = yield xn
             if fn <= fx + 1e-4 * step * slope or step < 1e-20:
                 break
             # Near the optimum the objective stops resolving differences; a step
@@ -168,6 +227,94 @@ def minimize_lbfgs(f: Callable, x0: np.ndarray, max_iter: int = 1000, gtol: floa
     return x, fx, g, it
 
 
+def _penalized(problem: Problem, theta: np.ndarray, loss: float, grad: np.ndarray) -> tuple[float, np.ndarray]:
+    reg = theta if problem.penalize_intercept else np.append(theta[:-1], 0.0)
+    return 0.5 * reg.dot(reg) + problem.C * loss, reg + problem.C * grad
+
+
+def fit_problems(
+    blocks: RDD, n_features: int, problems: Sequence[Problem], max_iter: int = 1000, gtol: float = 1e-6
+) -> list[FitResult]:
+    """Solve several problems over the same blocks; each pass evaluates one point of every open problem."""
+    sc = blocks.context
+    shared = sc.broadcast(list(problems))
+    searches = [lbfgs(np.zeros(n_features + 1), max_iter, gtol) for _ in problems]
+    points = {i: next(search) for i, search in enumerate(searches)}
+    results: dict[int, FitResult] = {}
+    empty = blocks.isEmpty()
+    while points:
+        if empty:
+            sums = {i: (0.0, np.zeros(n_features + 1)) for i in points}
+        else:
+            sent = sc.broadcast(points)
+            sums = sum_blocks(blocks, lambda b: {i: block_loss(b, x, shared.value[i]) for i, x in sent.value.items()})
+            sent.unpersist()
+        for i, x in list(points.items()):
+            try:
+                points[i] = searches[i].send(_penalized(problems[i], x, *sums[i]))
+            except StopIteration as end:
+                x, fx, g, it = end.value
+                results[i] = FitResult(x[:-1], float(x[-1]), float(fx), float(np.max(np.abs(g))), it)
+                del points[i]
+    shared.unpersist()
+    return [results[i] for i in range(len(problems))]
+
+
+def fit_hinge(
+    blocks: RDD, n_features: int, C: float = 1.0, margin_error: float = 0.01, width: float = 0.1, max_rounds: int = 100
+) -> FitResult:
+    """Minimize 0.5*(|w|^2 + b^2) + C * sum(max(0, 1 - y m)), a loss with a corner.
+
+    The method of multipliers: every row has a multiplier, and its loss is
+    replaced by a smooth one that touches the hinge where the multiplier says.
+    Each round minimizes the smooth sum, then corrects the multipliers. They give
+    a lower bound on the optimum, and the search ends when the gap to it proves
+    that the margin of any row of length 1 is within ``margin_error`` of the optimum's.
+    """
+    sc = blocks.context
+    plain = Problem(penalize_intercept=True)
+    theta, rounds, it, accuracy = np.zeros(n_features + 1), 0, 0, 1e-2
+    if blocks.isEmpty():
+        return FitResult(theta[:-1], 0.0, 0.0, 0.0, 0)
+
+    def corrected(b: Block, at: np.ndarray) -> tuple:
+        short = 1.0 - b.y * block_margins(b, at, plain)
+        b.held = np.clip(b.held + short / width, 0.0, C)
+        return b.fields
+
+    def smooth(b: Block, at: np.ndarray) -> dict:
+        held, short = b.held, 1.0 - b.y * block_margins(b, at, plain)
+        now = np.clip(held + short / width, 0.0, C)
+        value = now * (short + width * held) - 0.5 * width * now * now
+        return {0: (value.sum(), C * np.maximum(short, 0.0).sum(), now.sum(), block_sum(b, -now * b.y, plain, n_features))}
+
+    state = blocks.map(lambda fields: (*fields[:-1], np.zeros(len(fields[0])))).persist(StorageLevel.MEMORY_AND_DISK)
+    while True:
+        search = lbfgs(theta, 1000, accuracy)
+        theta = next(search)
+        while True:
+            sent = sc.broadcast(theta)
+            value, hinge, total, grad = sum_blocks(state, lambda b: smooth(b, sent.value))[0]
+            sent.unpersist()
+            it += 1
+            try:
+                theta = search.send((0.5 * theta.dot(theta) + value, theta + grad))
+            except StopIteration as end:
+                theta = end.value[0]
+                break
+        # The last sums belong to the last point asked for, which is the one found unless the line search gave up.
+        objective, bound = 0.5 * theta.dot(theta) + hinge, total - 0.5 * grad.dot(grad)
+        rounds += 1
+        if 2.0 * np.sqrt(max(objective - bound, 0.0)) <= margin_error or rounds == max_rounds:
+            state.unpersist()
+            return FitResult(theta[:-1], float(theta[-1]), float(objective), float(objective - bound), it)
+        before, at = state, theta
+        state = before.map(lambda fields, at=at: corrected(Block(*fields), at)).persist(StorageLevel.MEMORY_AND_DISK)
+        state.count()
+        before.unpersist()
+        accuracy = max(accuracy * 0.3, 1e-7)
+
+
 def fit_linear(
     vectors: DataFrame,
     n_features: int,
@@ -176,43 +323,16 @@ def fit_linear(
     penalize_intercept: bool = False,
     label_col: str = "label",
     max_iter: int = 1000,
-    gtol: float = 1e-8,
-    partitions: int | None = None,
-    blocks=None,
+    gtol: float = 1e-6,
 ) -> FitResult:
-    """Minimize 0.5*|w|^2 (+ 0.5*b^2) + C * sum(loss) over the rows of ``vectors``.
-
-    ``blocks`` may hold rows already packed by ``pack_rows``, shared between
-    fits; they are then left cached for the caller to release.
-    """
-    block_loss = LOSSES[loss]
-    sc = vectors.sparkSession.sparkContext
-    own = blocks is None
-    if own:
-        blocks = pack_rows(vectors, label_col, partitions)
-    reg = np.ones(n_features + 1)
-    if not penalize_intercept:
-        reg[-1] = 0.0
-    empty = blocks.isEmpty()
-
-    def objective(theta):
-        if empty:
-            total, grad = 0.0, np.zeros(n_features + 1)
-        else:
-            bc = sc.broadcast(theta)
-            try:
-                total, grad = blocks.map(lambda blk: block_loss(blk, bc.value)).treeReduce(_add, depth=2)
-            finally:
-                bc.unpersist()
-        value = 0.5 * float(np.sum(reg * theta * theta)) + C * total
-        return value, reg * theta + C * grad
-
+    """Fit one model over ``vectors``; the loss is ``logistic``, ``squared_hinge`` or ``hinge``."""
+    blocks = pack_rows(vectors, label_col)
     try:
-        x, fx, g, it = minimize_lbfgs(objective, np.zeros(n_features + 1), max_iter, gtol)
+        if loss == "hinge":
+            return fit_hinge(blocks, n_features, C)
+        return fit_problems(blocks, n_features, [Problem(loss, C, penalize_intercept)], max_iter, gtol)[0]
     finally:
-        if own:
-            blocks.unpersist()
-    return FitResult(x[:-1], float(x[-1]), float(fx), float(np.max(np.abs(g))), it)
+        blocks.unpersist()
 
 
 ship_by_value(__name__)

@@ -13,7 +13,9 @@ from textlab.operators import errors as X
 from textlab.operators import features as feat
 from textlab.operators import linear as LM
 from textlab.operators import metrics as M
+from textlab.operators import sampling as S
 from textlab.plans import common as C
+from textlab.plans.corpus import preparation_summary
 from textlab.session import run_folder
 from textlab.sources import files
 
@@ -26,8 +28,7 @@ def _training(spark: SparkSession, folder: str, max_features: int | None = 50_00
 
 def term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each unigram and bigram in each usable essay."""
-    docs = feat.by_document(C.clean_corpus(spark, folder).select("essay_id", "clean_text"))
-    return feat.term_counts(docs, C.stop_words(spark, folder))
+    return feat.term_counts(C.clean_corpus(spark, folder), C.stop_words(spark, folder))
 
 
 def fit_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,9 +49,7 @@ def _training_tfidf(spark: SparkSession, folder: str) -> feat.TfidfModel:
 
 def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """L2-normalized sublinear TF-IDF weights of the saved test essays."""
-    tfidf = _training_tfidf(spark, folder)
-    docs = feat.by_document(C.test_rows(spark, folder).select("essay_id", "clean_text"))
-    return tfidf.transform(docs)
+    return _training_tfidf(spark, folder).transform(C.test_rows(spark, folder))
 
 
 def fit_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,28 +109,30 @@ def model_save_reload(spark: SparkSession, folder: str) -> DataFrame:
 
 def tune_bayes_smoothing(spark: SparkSession, folder: str, alphas=(0.1, 0.5, 1.0, 2.0)) -> DataFrame:
     """Naive Bayes smoothing values ranked by F1 on the saved validation split."""
-    ts = _training(spark, folder)
-    val = feat.by_document(C.test_rows(spark, folder, "validation").select("essay_id", "clean_text", "label")).checkpoint()
-    rows = []
-    for a in alphas:
-        pred = LM.fit_naive_bayes(ts, alpha=a).margins(val, keep=("label",))
-        rows.append(M.binary_metrics(pred.withColumn("alpha", F.lit(float(a))), by=("alpha",), label="label"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return M.rank_by_f1(out, tie_cols=("alpha",))
+    models = LM.fit_bayes_family(_training(spark, folder), alphas)
+    scored = LM.score_models({str(a): m for a, m in models.items()}, C.test_rows(spark, folder, "validation"), keep=("label",))
+    metrics = M.binary_metrics(scored.withColumn("alpha", F.col("model").cast("double")), by=("alpha",), label="label")
+    return M.rank_by_f1(metrics, tie_cols=("alpha",))
 
 
-def classic_predictions(spark: SparkSession, folder: str, save_to: str | None = None) -> DataFrame:
-    """``model, essay_id, true_label, prediction, margin`` of the three classic models on test rows."""
-    ts = _training(spark, folder)
-    fitted = LM.fit_all(ts)
+def fit_and_score(
+    spark: SparkSession, folder: str, train: DataFrame, test: DataFrame, save_to: str | None = None
+) -> tuple[dict[str, LM.LinearTextModel], DataFrame]:
+    """The three classic models fitted on ``train``, and their predictions for ``test``.
+
+    The predictions are checkpointed: ``model, essay_id, true_label, prediction, margin``.
+    """
+    fitted = LM.fit_all(LM.training_set(train, C.stop_words(spark, folder)))
     if save_to:
         for name, model in fitted.items():
             model.save(f"{save_to}/{name}")
-    test = C.test_rows(spark, folder).select("essay_id", "clean_text", "label")
     scored = LM.score_models(fitted, test, keep=("label",))
-    return scored.select("model", "essay_id", F.col("label").alias("true_label"), "prediction", "margin")
+    return fitted, scored.select("model", "essay_id", F.col("label").alias("true_label"), "prediction", "margin").checkpoint()
+
+
+def classic_predictions(spark: SparkSession, folder: str, save_to: str | None = None) -> DataFrame:
+    """Predictions of the three classic models, fitted on saved train rows, for the saved test rows."""
+    return fit_and_score(spark, folder, C.train_rows(spark, folder), C.test_rows(spark, folder), save_to)[1]
 
 
 def train_classic_baselines(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,8 +142,49 @@ def train_classic_baselines(spark: SparkSession, folder: str) -> DataFrame:
     as a report.
     """
     out = run_folder(spark, "train_classic_baselines")
-    preds = classic_predictions(spark, folder, save_to=f"{out}/models").checkpoint()
-    metrics = M.binary_metrics(preds)
+    metrics = M.binary_metrics(classic_predictions(spark, folder, save_to=f"{out}/models"))
+    files.write_report(metrics, f"{out}/model_comparison")
+    return metrics
+
+
+def report_classic_models(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per-class quality of the three classic models on the saved test split.
+
+    Fits each model once and writes the other reports on them under ``out``: each
+    model's confusion counts and, for the squared-hinge SVM, its strongest terms,
+    word counts per outcome, error rate by length and examples of its errors.
+    """
+    out = out or run_folder(spark, "report_classic_models")
+    fitted, preds = fit_and_score(spark, folder, C.train_rows(spark, folder), C.test_rows(spark, folder), f"{out}/models")
+    svm = preds.where(F.col("model") == "linear_svm").drop("model")
+    outcomes = X.prediction_outcomes(svm, C.essays(spark, folder)).checkpoint()
+    errors = X.prediction_outcomes(svm.where("true_label != prediction"), C.essays(spark, folder), keep_text=True)
+    files.write_report(M.confusion_matrix(preds), f"{out}/confusion_matrix")
+    files.write_report(LM.top_features(fitted["linear_svm"]), f"{out}/svm_top_terms")
+    files.write_report(X.outcome_length_stats(outcomes, by=()), f"{out}/svm_word_counts_by_outcome")
+    files.write_report(X.error_rate_by_length(outcomes), f"{out}/svm_error_rate_by_length")
+    files.write_report(X.error_examples(errors, by=()), f"{out}/svm_error_examples")
+    return M.classification_report(preds)
+
+
+def classic_baselines_80_20(
+    spark: SparkSession, folder: str, out: str | None = None, test_size: float = 0.2, seed: int = 42
+) -> DataFrame:
+    """Split the de-duplicated corpus 80/20 and compare the three classic models on the test part.
+
+    Features and models are learned from the train part only. Writes the split
+    membership, the preparation summary and the comparison under ``out``.
+    """
+    out = out or run_folder(spark, "classic_baselines_80_20")
+    corpus = C.deduplicated(spark, folder).select("essay_id", "label", "clean_text")
+    S.stratified_split(corpus.select("essay_id", "label"), test_size=test_size, seed=seed).write.parquet(f"{out}/split_membership")
+    split = spark.read.parquet(f"{out}/split_membership")
+    sizes = {r.split: r["count"] for r in split.groupBy("split").count().collect()}
+    parts = {name: corpus.join(split.where(F.col("split") == name).select("essay_id"), "essay_id", "left_semi") for name in (S.TRAIN, S.TEST)}
+    _, preds = fit_and_score(spark, folder, parts[S.TRAIN], parts[S.TEST], f"{out}/models")
+    files.write_report(preparation_summary(spark, folder, test_size, seed), f"{out}/preparation_summary")
+    metrics = M.binary_metrics(preds).select(
+        "model", F.lit(sizes[S.TRAIN]).cast("long").alias("train_rows"), F.lit(sizes[S.TEST]).cast("long").alias("test_rows"), *M.METRICS)
     files.write_report(metrics, f"{out}/model_comparison")
     return metrics
 

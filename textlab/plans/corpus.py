@@ -163,22 +163,25 @@ def apply_split_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return C.usable(spark, folder).join(m, "essay_id").select("essay_id", "label", "manifest_label", "split")
 
 
-def resume_from_manifest(spark: SparkSession, folder: str) -> DataFrame:
+def resume_from_manifest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rebuild prepared splits from the saved manifest instead of splitting again.
 
     Writes the manifest ids without a usable essay, the usable essays missing
-    from the manifest, and the prepared rows partitioned by split.
+    from the manifest, and the prepared rows partitioned by split. Each run writes a
+    new version under ``out``, which replaces the one before only when it is whole, so
+    the partial output of a stopped run is never read.
     """
-    out = run_folder(spark, "resume_from_manifest")
     m = C.manifest(spark, folder).select("essay_id", "split")
     usable = C.usable(spark, folder)
-    m.join(usable, "essay_id", "left_anti").write.parquet(f"{out}/manifest_without_essay")
-    usable.join(m, "essay_id", "left_anti").select("essay_id", "label").write.parquet(f"{out}/essays_without_manifest")
-    prepared = usable.join(m, "essay_id").select(
-        "essay_id", T.normalize_whitespace("text").alias("text"), "label", "split"
-    )
-    prepared.write.mode("overwrite").partitionBy("split").parquet(f"{out}/prepared")
-    return spark.read.parquet(f"{out}/prepared").select("essay_id", "text", "label", "split")
+
+    def write(path: str) -> None:
+        m.join(usable.select("essay_id"), "essay_id", "left_anti").write.parquet(f"{path}/manifest_without_essay")
+        usable.select("essay_id", "label").join(m, "essay_id", "left_anti").write.parquet(f"{path}/essays_without_manifest")
+        prepared = usable.join(m, "essay_id").select("essay_id", T.normalize_whitespace("text").alias("text"), "label", "split")
+        prepared.write.partitionBy("split").parquet(f"{path}/prepared")
+
+    path = files.new_version(spark, out or run_folder(spark, "resume_from_manifest"), write)
+    return spark.read.schema("essay_id long, text string, label int, split string").parquet(f"{path}/prepared")
 
 
 def membership_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,7 +90,7 @@ def _profiling_sample(spark: SparkSession, folder: str, sample_size: int | None
 
 def _sample_stats(spark: SparkSession, folder: str, sample_size: int | None):
     """The profiling sample and its unigram statistics (one row per vocabulary word)."""
-    sample = feat.by_document(_profiling_sample(spark, folder, sample_size))
+    sample = _profiling_sample(spark, folder, sample_size)
     counts = feat.term_counts(sample, C.stop_words(spark, folder), keep=("label",), ngram_max=1)
     return sample, PR.vocabulary_stats(counts, MIN_DF)
 

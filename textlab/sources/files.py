@@ -7,7 +7,9 @@ declared schema; a malformed record fails the read instead of being split.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -100,3 +102,23 @@ def write_predictions(pred: DataFrame, path: str, by: str | None = "model") -> N
 
 def read_predictions(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_csv(spark, path, schema)
+
+
+def new_version(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder under ``folder`` and make that its current version once it is whole.
+
+    What a stopped run left behind is never read again and never deleted.
+    """
+    path = f"{folder.rstrip('/')}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    write(path)
+    spark.range(1).coalesce(1).write.parquet(f"{path}/whole")
+    return path
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """The latest whole version that ``new_version`` made under ``folder``, if any."""
+    jvm = spark.sparkContext._jvm
+    mark = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/version-*/whole/_SUCCESS")
+    found = mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(mark)
+    paths = sorted(f.getPath().getParent().getParent().toString() for f in found or [])
+    return paths[-1] if paths else None
