@@ -42,7 +42,8 @@ def test_a_bucket_with_several_groups_is_compared_in_full(spark, monkeypatch):
     assert {r.doc_id: tuple(r)[1:] for r in got} == groups_by_brute_force(rows)
 
 
-def test_repeats_match_brute_force(spark, odd_rows, odd_docs):
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_repeats_match_brute_force(spark, odd_rows, odd_docs, keep_first):
     texts = {i: (t or "").encode() for i, t in odd_rows}
     seen = {}
     for i, text in texts.items():
@@ -50,9 +51,9 @@ def test_repeats_match_brute_force(spark, odd_rows, odd_docs):
             seen.setdefault(text[at : at + 200], []).append((i, at))
     gone = {i: [False] * len(t) for i, t in texts.items()}
     for places in seen.values():
-        for i, at in places if len(places) > 1 else ():
+        for i, at in places[1:] if keep_first else places if len(places) > 1 else ():
             gone[i][at : at + 200] = [True] * 200
-    for r in repeats.cut_repeats(spark, odd_docs, ("lang",)).collect():
+    for r in repeats.cut_repeats(spark, odd_docs, ("lang",), keep_first=keep_first).collect():
         flags = gone[r.doc_id]
         assert bytes(r.kept) == bytes(b for b, g in zip(texts[r.doc_id], flags) if not g)
         assert (r.n_bytes, r.n_removed) == (len(flags), sum(flags))

@@ -73,10 +73,11 @@ class ByteBpe:
         self.automaton.make_automaton()
         self.pieces = regex.compile(pattern.replace(r"[^\s", f"[^{SPACE}").replace(r"\S", f"[^{SPACE}]").replace(r"\s", f"[{SPACE}]")).findall
         self.double_space = re.compile(f"[{SPACE}]{{2}}").search
-        self.fits = Memo(self._fits, 1_000_000)
-        self.shorter = Memo(self._shorter)
-        self.piece_ids = Memo(lambda piece: self._ids(piece.encode()))
-        self.after_space = Memo(lambda word: self._chunk(" " + word))
+        # An entry takes 150 to 250 bytes, so all caches together stay under 120 MB.
+        self.fits = Memo(self._fits, 250_000)
+        self.shorter = Memo(self._shorter, 60_000)
+        self.piece_ids = Memo(lambda piece: self._ids(piece.encode()), 100_000)
+        self.after_space = Memo(lambda word: self._chunk(" " + word), 100_000)
 
     def _edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
         """The tokens that stand at one edge while ``token`` is made, with the rank that absorbs each."""

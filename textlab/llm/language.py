@@ -20,6 +20,8 @@ PROFILE_SIZE = 300
 # A profile changes little beyond this many texts of its language.
 TRAINING_ROWS = 20_000
 UNKNOWN = "und"
+# Letter sequences that a task holds before it counts them.
+GRAMS_AT_ONCE = 2_000_000
 
 
 class GramCounter:
@@ -59,22 +61,40 @@ def fit_profiles(df: DataFrame, training_rows: int = TRAINING_ROWS, size: int =
     About ``training_rows`` texts of each language are used, chosen by their hash, or all if it has fewer. Copies
     of a text count once; nulls are left out. No usable row gives no profile.
     """
-    labelled = df.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    shares = labelled.groupBy("lang").agg((F.lit(training_rows) / F.approx_count_distinct("text")).alias("share"))
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000_000)) / 1_000_000_000
-    chosen = labelled.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("lang", "text").distinct()
+    labelled = df.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text", F.xxhash64("text").alias("h"))
+    shares = labelled.groupBy("lang").agg((F.lit(training_rows) / F.approx_count_distinct("h")).alias("share"))
+    # One row per language, and about training_rows hashes for each: copies are counted by hash, so no text is shuffled.
+    shares = {r.lang: r.share for r in collect_small(shares, 10_000)}
+    if not shares:
+        return {}
+    share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col("lang"))
+    chosen = labelled.where(F.pmod(F.col("h"), F.lit(1_000_000_000)) / 1_000_000_000 < share)
+    copies = chosen.groupBy("lang", "h").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    weighed = chosen.join(F.broadcast(copies), ["lang", "h"], "left").select("lang", "text", F.coalesce("copies", F.lit(1)).alias("copies"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = GramCounter()
+        held: dict[tuple[str, int], list[np.ndarray]] = {}
+        size = 0
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for (lang, copies), grams in held.items():
+                found, n = np.unique(np.concatenate(grams), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found)), pa.array(found.view(np.int64)), pa.array(n / copies)], ["lang", "gram", "n"])
+            held.clear()
+
         for batch in batches:
-            of: dict[str, list[np.ndarray]] = {}
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                of.setdefault(lang, []).append(counter.grams(text.as_py()))
-            for lang, grams in of.items():
-                found, counts = np.unique(np.concatenate(grams), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found)), pa.array(found.view(np.int64)), pa.array(counts)], ["lang", "gram", "n"])
-
-    counts = chosen.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+            for lang, copies, text in zip(batch["lang"].to_pylist(), batch["copies"].to_pylist(), batch["text"]):
+                grams = counter.grams(text.as_py())
+                held.setdefault((lang, copies), []).append(grams)
+                size += len(grams)
+                if size > GRAMS_AT_ONCE:
+                    yield from counted()
+                    size = 0
+        yield from counted()
+
+    # The shares of a text's copies add up to one text; rounding takes out what floating point adds.
+    counts = weighed.mapInArrow(count, "lang string, gram long, n double").groupBy("lang", "gram").agg(F.round(F.sum("n")).alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     top = counts.withColumn("place", place).where(F.col("place") <= size)
     profiles: dict[str, list[int]] = {}
@@ -83,8 +103,10 @@ def fit_profiles(df: DataFrame, training_rows: int = TRAINING_ROWS, size: int =
     return profiles
 
 
-def predict_language(df: DataFrame, profiles: dict[str, list[int]], size: int = PROFILE_SIZE) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` for each row of ``df`` (``doc_id``, ``text``).
+def predict_language(
+    df: DataFrame, profiles: dict[str, list[int]], size: int = PROFILE_SIZE, carry: tuple[str, ...] = ("doc_id",)
+) -> DataFrame:
+    """The columns ``carry``, ``lang_pred`` and ``score`` for each row of ``df``, repeated rows included.
 
     ``score`` is 1 for a text ranked like the profile and 0 for one that shares nothing with it. A
     text that is null or has no letter is ``und`` with score 0, and so is any without profiles.
@@ -111,12 +133,12 @@ def predict_language(df: DataFrame, profiles: dict[str, list[int]], size: int =
         for batch in batches:
             found = [nearest(counter, text.as_py()) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                ["doc_id", "lang_pred", "score"],
+                [*(batch[c] for c in carry), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
+                schema.names,
             )
 
-    schema = df.select("doc_id").schema.add("lang_pred", "string").add("score", "double")
-    return df.select("doc_id", "text").mapInArrow(predict, schema)
+    schema = df.select(*carry).schema.add("lang_pred", "string").add("score", "double")
+    return df.select(*dict.fromkeys([*carry, "text"])).mapInArrow(predict, schema)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -125,22 +125,36 @@ def _windows(df: DataFrame) -> DataFrame:
     return df.select("doc_id", "text", "runs").mapInArrow(read, df.select("doc_id").schema.add("at", "long").add("hash", "long").add("known", "boolean"))
 
 
-def repeated_spans(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """The byte ranges of each document that other places hold too: ``doc_id, spans`` (first, end)."""
+def repeated_spans(spark: SparkSession, df: DataFrame, keep_first: bool = False) -> DataFrame:
+    """The byte ranges of each document that other places hold too: ``doc_id, spans`` (first, end).
+
+    With ``keep_first`` the first place of each repeated string, by document and then by position, is not listed.
+    """
     found = stored(spark, text_runs(df), "text_runs")
     anchors = stored(spark, found.groupBy("anchor").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("anchor"), "repeated_anchors")
     found = stored(spark, found.join(anchors, "anchor"), "repeated_runs")
     one = F.min(F.struct("doc_id", "first", "n")).alias("one")
     wholes = stored(spark, found.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("c"), one), "different_runs")
-    again = stored(spark, wholes.where("c > 1").select("whole"), "whole_repeats")
-    sure = found.join(again, "whole").select("doc_id", "first", (F.col("first") + F.col("n") + LEAST_BYTES - 1).alias("end"))
-
-    unlike = wholes.groupBy("anchor").agg(F.count(F.lit(1)).alias("wholes"), F.min("c").alias("fewest")).where("wholes > 1 and fewest = 1")
-    unsure = wholes.join(stored(spark, unlike.select("anchor"), "open_anchors"), "anchor").select("one.*", (F.col("c") > 1).alias("known"))
+    again = stored(spark, wholes.where("c > 1").select("whole", F.col("one.doc_id").alias("one_doc"), F.col("one.first").alias("one_first")), "whole_repeats")
+    sure = found.join(again, "whole")
+    if keep_first:
+        sure = sure.where("not (doc_id <=> one_doc and first = one_first)")
+    sure = sure.select("doc_id", "first", (F.col("first") + F.col("n") + LEAST_BYTES - 1).alias("end"))
+
+    # Where all runs of an anchor are copies of each other, or each occurs again as a whole, no window needs a look of its own,
+    # unless the first copies are to be told apart.
+    unlike = wholes.groupBy("anchor").agg(F.count(F.lit(1)).alias("wholes"), F.min("c").alias("fewest"))
+    unlike = unlike.where("wholes > 1" if keep_first else "wholes > 1 and fewest = 1")
+    known = F.lit(False) if keep_first else F.col("c") > 1
+    unsure = wholes.join(stored(spark, unlike.select("anchor"), "open_anchors"), "anchor").select("one.*", known.alias("known"))
     listed = stored(spark, unsure.groupBy("doc_id").agg(F.collect_list(F.struct("first", "n", "known")).alias("runs")), "open_runs")
     windows = stored(spark, _windows(df.join(listed, "doc_id")), "open_windows")
-    twice = stored(spark, windows.groupBy("hash").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("hash"), "repeated_windows")
-    more = windows.where("not known").join(twice, "hash").select("doc_id", F.col("at").alias("first"), (F.col("at") + LEAST_BYTES).alias("end"))
+    place = F.min(F.struct("doc_id", "at")).alias("place")
+    twice = stored(spark, windows.groupBy("hash").agg(F.count(F.lit(1)).alias("c"), place).where("c > 1").select("hash", "place"), "repeated_windows")
+    more = windows.where("not known").join(twice, "hash")
+    if keep_first:
+        more = more.where("not (doc_id <=> place.doc_id and at = place.at)")
+    more = more.select("doc_id", F.col("at").alias("first"), (F.col("at") + LEAST_BYTES).alias("end"))
     return sure.unionByName(more).groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
 
 
@@ -150,17 +164,18 @@ def _whole_characters(text: bytes, gone: np.ndarray) -> np.ndarray:
     return np.repeat(np.logical_or.reduceat(gone, first), np.diff(np.append(first, len(text))))
 
 
-def cut_repeats(spark: SparkSession, df: DataFrame, carry: tuple[str, ...] = (), whole_characters: bool = False) -> DataFrame:
+def cut_repeats(spark: SparkSession, df: DataFrame, carry: tuple[str, ...] = (), whole_characters: bool = False,
+                keep_first: bool = False) -> DataFrame:
     """Each row's text without repeated passages: ``doc_id, kept, n_bytes, n_removed, n_spans``.
 
     Columns of ``df`` named in ``carry`` stand before these; others are left out.
 
     Texts are UTF-8 bytes; null counts as empty. A byte goes if a 200-byte string over it also
-    starts anywhere else, in the same document or another; all its copies go. ``kept`` (binary) may begin or
+    starts anywhere else, in the same document or another; all its copies go, or all but the first with ``keep_first``. ``kept`` (binary) may begin or
     end within a character, unless ``whole_characters`` makes characters go as a whole. Ids should be unique; a repeated row counts as another place.
     """
     first = ["doc_id", *carry]
-    spans = stored(spark, repeated_spans(spark, df), "repeated_spans")
+    spans = stored(spark, repeated_spans(spark, df, keep_first), "repeated_spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
