@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlab.llm import byte_bpe, contamination, language, near_duplicates, repeats
@@ -19,14 +19,27 @@ def _without(spark: SparkSession, docs: DataFrame, rejected: DataFrame, name: st
 COPY_PERCENT = 80
 
 
-def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be found: null texts and those without a letter.
+def _with_rest(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` and all columns in one, so that no name of a column can clash with what a stage adds."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("rest"))
 
-    Where no document has a label, all count as one language, so every text with a letter stays.
+
+def _restored(docs: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The columns of a table that went through ``_with_rest``, some of them changed."""
+    return docs.select(*[(changed.get(c, F.col("text") if c == "text" else F.col(f"rest.`{c}`"))).alias(c) for c in columns])
+
+
+def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: tuple[str, ...] | None = None) -> DataFrame:
+    """Keep documents of the given languages, or of any; null texts and those without a letter go.
+
+    A document without a label in ``lang`` gets the language found. Where no document has a label, all count as
+    one language that stays unnamed.
     """
-    profiles = language.fit_profiles(docs) or {"unlabelled": [0]}
-    predicted = language.predict_language(docs, profiles)
-    return _without(spark, docs, predicted.where(F.col("lang_pred") == language.UNKNOWN), "no_language")
+    profiles = language.fit_profiles(docs)
+    predicted = language.predict_language(_with_rest(docs), profiles or {"": [0]}, carry=("text", "rest"))
+    kept = predicted.where(F.col("lang_pred").isin(*languages) if languages else F.col("lang_pred") != language.UNKNOWN)
+    named = F.coalesce(F.col("rest.lang"), F.nullif(F.col("lang_pred"), F.lit(""))) if "lang" in docs.columns else F.lit(None)
+    return _restored(kept, docs.columns, lang=named)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,10 +49,13 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 200 bytes or more that other places hold too; a character cut in two goes as a whole."""
-    others = tuple(c for c in docs.columns if c not in {"doc_id", "text", "n_chars"})
-    cut = repeats.cut_repeats(spark, docs, others, whole_characters=True)
-    return cut.withColumn("text", F.col("kept").cast("string")).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Cut passages of 200 bytes or more that an earlier place holds too; the first copy stays.
+
+    A character cut in two goes as a whole.
+    """
+    cut = repeats.cut_repeats(spark, _with_rest(docs), ("rest",), whole_characters=True, keep_first=True)
+    text = F.col("kept").cast("string")
+    return _restored(cut, docs.columns, text=text, n_chars=F.length(text).cast("long"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
