@@ -75,37 +75,45 @@ def clean_keys(df: DataFrame, id_col: str = "essay_id", clean_col: str = "clean_
     return df.select(F.col(id_col), *keep, T.clean_key(clean_col).alias("_key"))
 
 
+# Ids up to this number are sent to every task, about 100 MB in memory; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
+# A text with more copies than this gets a broadcast join of its own.
+MANY_COPIES = 100_000
+
+
+def without_ids(df: DataFrame, ids: DataFrame, id_col: str = "essay_id") -> DataFrame:
+    """Rows whose id is not in ``ids``. A short list is broadcast, so the rows stay where they are."""
+    ids = ids.select(id_col).checkpoint()
+    return df.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, id_col, "left_anti")
+
+
 def first_per_clean_text(df: DataFrame, id_col: str = "essay_id", clean_col: str = "clean_text",
                          keys: DataFrame | None = None) -> DataFrame:
     """Keep the row with the lowest id for each cleaned text, whatever its label.
 
-    Only a 32-byte digest of the cleaned text and the id cross the shuffle; the
-    partial aggregate collapses a hot key (say, every URL-only text sharing the
-    empty key) on the map side. The full rows are then kept by a semi join on
-    the id, which leaves the result hash-partitioned by id for per-document work.
-    ``keys`` may give the digests already made by ``clean_keys``.
+    Only digests of the cleaned texts and ids cross a shuffle; the partial
+    aggregate collapses a hot key (say, every URL-only text sharing the empty
+    key) on the map side. The ids that are not the first of their text are few, and the
+    rows are kept by their absence from that list. ``keys`` may give the digests already made by ``clean_keys``.
     """
     if keys is None:
-        keys = df.select(T.clean_key(clean_col).alias("_key"), F.col(id_col))
+        keys = df.select(F.col(id_col), T.clean_key(clean_col).alias("_key")).checkpoint()
     kept = keys.groupBy("_key").agg(F.min(id_col).alias(id_col)).select(id_col)
-    return df.join(kept, id_col, "left_semi")
+    return without_ids(df, keys.join(kept, id_col, "left_anti"), id_col)
 
 
 def duplicates_dropped(df: DataFrame, id_col: str = "essay_id", clean_col: str = "clean_text",
                        keys: DataFrame | None = None) -> DataFrame:
     """Rows that de-duplication drops, each with the id of the row kept in its place.
 
-    The digests are joined back to their group's lowest id; a text shared by a
-    large share of the corpus meets a single row per key on the other side,
-    which adaptive execution splits if the partition is skewed.
+    Texts with very many copies are few, so their rows meet them in a broadcast
+    join; the rest are joined by digest, where no key is hot any more.
     """
     keyed = keys if keys is not None else clean_keys(df, id_col, clean_col)
-    first = keyed.groupBy("_key").agg(F.min(id_col).alias("kept_essay_id"))
-    return (
-        keyed.join(first, "_key")
-        .where(F.col(id_col) != F.col("kept_essay_id"))
-        .select(id_col, "label", "kept_essay_id")
-    )
+    first = keyed.groupBy("_key").agg(F.min(id_col).alias("kept_essay_id"), F.count(F.lit(1)).alias("_n")).where("_n > 1").checkpoint()
+    hot = F.broadcast(first.where(F.col("_n") > MANY_COPIES).drop("_n"))
+    rest = keyed.join(hot.select("_key"), "_key", "left_anti").join(first.where(F.col("_n") <= MANY_COPIES).drop("_n"), "_key")
+    return keyed.join(hot, "_key").unionByName(rest).where(F.col(id_col) != F.col("kept_essay_id")).select(id_col, "label", "kept_essay_id")
 
 
 def dense_positions(df: DataFrame, order_col: str, out: str = "row_id") -> DataFrame:

@@ -14,6 +14,7 @@ with a window. Every other row learns its part from a broadcast lookup.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -95,7 +96,7 @@ def assign_parts(
     df: DataFrame,
     id_col: str,
     class_col: str,
-    cuts: dict[int, list[int]],
+    quotas: Callable[[dict[int, int]], dict[int, list[int]]],
     names: list[str],
     seed: int,
     salt: str,
@@ -104,7 +105,7 @@ def assign_parts(
 ) -> DataFrame:
     """Give each row a part name from its rank within its class.
 
-    ``cuts[c]`` lists increasing rank cut points; a row of class ``c`` with rank
+    ``quotas`` turns the rows per class into increasing rank cut points per class; a row with rank
     ``r`` gets ``names[i]`` for the number ``i`` of cut points ``<= r``. Returns
     ``id_col, class_col, out``. ``hex_digits`` sets the buckets per class (16^k).
     """
@@ -119,6 +120,8 @@ def assign_parts(
     for r in counts:
         per_class.setdefault(r[class_col], []).append((r["_bucket"], r["count"]))
 
+    cuts = quotas({c: sum(k for _, k in buckets) for c, buckets in per_class.items()})
+
     def part_of(c: int, rank: int) -> int:
         return sum(1 for cut in cuts[c] if cut <= rank)
 
@@ -140,13 +143,13 @@ def assign_parts(
         Window.partitionBy(class_col, "_bucket").orderBy("_key", id_col)
     ) - 1
     edge = edge.withColumn("_rank", rank)
-    part = None
+    part = F.lit(None).cast("string")
     for c, points in cuts.items():
         by_rank = F.lit(names[0])
         for i, cut in enumerate(points):
             by_rank = F.when(F.col("_rank") >= cut, F.lit(names[i + 1])).otherwise(by_rank)
         cond = F.col(class_col) == c
-        part = F.when(cond, by_rank) if part is None else part.when(cond, by_rank)
+        part = F.when(cond, by_rank).otherwise(part)
     edge = edge.select(id_col, class_col, part.alias(out))
     return whole.unionByName(edge)
 
@@ -155,8 +158,7 @@ def stratified_split(
     df: DataFrame, id_col: str = "essay_id", label_col: str = "label", test_size: float = 0.2, seed: int = 42
 ) -> DataFrame:
     """80/20 train/test split with exact per-class quotas: ``id, label, split``."""
-    cuts = train_test_quotas(class_counts(df, label_col), test_size)
-    return assign_parts(df, id_col, label_col, cuts, [TRAIN, TEST], seed, "split")
+    return assign_parts(df, id_col, label_col, lambda n: train_test_quotas(n, test_size), [TRAIN, TEST], seed, "split")
 
 
 def three_way_split(
@@ -168,24 +170,20 @@ def three_way_split(
     seed: int = 42,
 ) -> DataFrame:
     """80/10/10 train/validation/test split with exact per-class quotas."""
-    cuts = three_way_quotas(class_counts(df, label_col), holdout, test_share)
-    return assign_parts(df, id_col, label_col, cuts, [TRAIN, VALIDATION, TEST], seed, "split")
+    return assign_parts(df, id_col, label_col, lambda n: three_way_quotas(n, holdout, test_share), [TRAIN, VALIDATION, TEST], seed, "split")
 
 
 def stratified_subset(
     df: DataFrame, n: int, id_col: str = "essay_id", label_col: str = "label", seed: int = 42
 ) -> DataFrame:
     """Class-proportional subset of exactly ``n`` rows (all rows when there are fewer)."""
-    cuts = subset_quotas(class_counts(df, label_col), n)
-    parts = assign_parts(df, id_col, label_col, cuts, ["in", "out"], seed, "subset", out="_subset")
+    parts = assign_parts(df, id_col, label_col, lambda counts: subset_quotas(counts, n), ["in", "out"], seed, "subset", out="_subset")
     return parts.where(F.col("_subset") == "in").select(id_col, label_col)
 
 
 def sample_exact(df: DataFrame, n: int, id_col: str = "essay_id", seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, the same for the same seed."""
     keyed = df.select(id_col).withColumn("_one", F.lit(0))
-    rows = keyed.count()
-    cuts = {0: [min(n, rows)]}
-    parts = assign_parts(keyed, id_col, "_one", cuts, ["in", "out"], seed, "sample", out="_sample")
+    parts = assign_parts(keyed, id_col, "_one", lambda counts: {c: [min(n, k)] for c, k in counts.items()}, ["in", "out"], seed, "sample", out="_sample")
     chosen = parts.where(F.col("_sample") == "in").select(id_col)
     return df.join(chosen, id_col, "left_semi")

@@ -1,14 +1,17 @@
 """Uncased WordPiece token ids for a corpus, and per-batch padding.
 
-Tokenizing is the one per-row step that Spark SQL cannot express (Unicode
-decomposition, greedy longest-prefix matching). It runs in ``mapInPandas``:
-each task builds the tokenizer once from the vocabulary and encodes Arrow
-batches of texts with the Rust ``tokenizers`` library. Padding and lengths are
-plain array expressions.
+Matching a word needs Unicode decomposition and a search for the longest known
+prefix, which Spark SQL has no expression for. It runs in ``mapInPandas`` with
+a small cache per task, so a word that occurs often is matched once. Padding
+and lengths are plain array expressions.
 """
 
 from __future__ import annotations
 
+import unicodedata
+from collections.abc import Callable
+from functools import lru_cache
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,29 +29,39 @@ def load_vocabulary(vocab: DataFrame, limit: int = 1_000_000) -> dict[str, int]:
     return {r.token: int(r.token_id) for r in collect_small(vocab.select("token", "token_id"), limit)}
 
 
-def build_tokenizer(vocab: dict[str, int], max_chars_per_word: int = 100):
-    """Lower-casing, accent-stripping BERT normalizer, punctuation splitting, WordPiece."""
-    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+# A punctuation character stands alone: Unicode punctuation and the ASCII symbols.
+PUNCTUATION = r"\p{P}$+<=>^`|~"
+# White space, as in ``functions.text``.
+SPACE = r"\x09-\x0D\x1C-\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 
-    tok = Tokenizer(models.WordPiece(vocab=vocab, unk_token="[UNK]", max_input_chars_per_word=max_chars_per_word))
-    tok.normalizer = normalizers.BertNormalizer(
-        clean_text=True, handle_chinese_chars=True, strip_accents=True, lowercase=True
-    )
-    tok.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
-    return tok
 
+def word_splitter() -> Callable[[str], list[str]]:
+    """Lower-case a text, drop its accents and cut it into words and punctuation characters."""
+    import regex
+
+    find = regex.compile(f"[{PUNCTUATION}]|[^{PUNCTUATION}{SPACE}]+").findall
+
+    def split(text: str) -> list[str]:
+        text = text.lower()
+        if not text.isascii():
+            text = "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c) != "Mn")
+        return find(text)
 
-def encode_texts(tok, texts: list[str], cls_id: int, sep_id: int, max_length: int):
-    """Ids with [CLS] and [SEP], keeping the first ``max_length - 2`` pieces, and full lengths."""
-    keep = max_length - 2
-    ids, masks, full = [], [], []
-    for enc in tok.encode_batch(texts, add_special_tokens=False):
-        pieces = enc.ids
-        seq = [cls_id, *pieces[:keep], sep_id]
-        ids.append(seq)
-        masks.append([1] * len(seq))
-        full.append(len(pieces) + 2)
-    return ids, masks, full
+    return split
+
+
+def match_word(word: str, vocab: dict[str, int], longest: int, max_chars: int = 100) -> tuple[int, ...]:
+    """The longest known prefix, then the longest known ``##`` continuations; [UNK] alone if some part is not known."""
+    pieces: list[int] = []
+    start = 0
+    while start < len(word) <= max_chars:
+        mark = "##" if start else ""
+        end = next((e for e in range(min(len(word), start + longest), start, -1) if mark + word[start:e] in vocab), None)
+        if end is None:
+            break
+        pieces.append(vocab[mark + word[start:end]])
+        start = end
+    return tuple(pieces) if start == len(word) else (vocab["[UNK]"],)
 
 
 def wordpiece_tokenize(
@@ -74,17 +87,16 @@ def wordpiece_tokenize(
     out_schema = f"{out_schema}, {TOKEN_SCHEMA}"
 
     def run(batches):
-        import os
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tok = build_tokenizer(bc.value)
+        known, split = bc.value, word_splitter()
+        longest = max(map(len, known))
+        match = lru_cache(maxsize=200_000)(lambda word: match_word(word, known, longest))
         for pdf in batches:
-            texts = pdf[text_col].fillna("").tolist()
-            ids, masks, full = encode_texts(tok, texts, cls_id, sep_id, max_length)
+            pieces = [[piece for word in split(text or "") for piece in match(word)] for text in pdf[text_col]]
+            ids = [[cls_id, *p[: max_length - 2], sep_id] for p in pieces]
             out = pdf.drop(columns=[text_col])
             out["input_ids"] = pd.Series(ids, dtype=object)
-            out["attention_mask"] = pd.Series(masks, dtype=object)
-            out["full_length"] = pd.Series(full, dtype="int32")
+            out["attention_mask"] = pd.Series([[1] * len(i) for i in ids], dtype=object)
+            out["full_length"] = pd.Series([len(p) + 2 for p in pieces], dtype="int32")
             yield out
 
     return rows.mapInPandas(run, out_schema)
