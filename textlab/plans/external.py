@@ -56,6 +56,18 @@ def log_loss(spark: SparkSession, folder: str) -> DataFrame:
     return M.log_loss(scores(spark, folder))
 
 
+def probability_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per external model and tenth of the probability scale: mean probability beside the real share of machine-written essays."""
+    p = F.col("probability")
+    # Compared with each border, since multiplying by ten may round a value up to the next bin.
+    place = sum(((p >= i / 10).cast("int") for i in range(1, 10)), F.lit(0))
+    counted = predictions(spark, folder).groupBy("model", place.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("probability").alias("mean_probability"),
+        (F.count_if(F.col("true_label") == 1) / F.count(F.lit(1))).alias("ai_share"))
+    bins = scores(spark, folder).select("model").distinct().withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(9))))
+    return bins.join(counted, ["model", "bin"], "left").fillna(0, ["rows"])
+
+
 def score_external_models(spark: SparkSession, folder: str) -> DataFrame:
     """Test metrics and loss per model; predictions and the metrics are written alongside."""
     out = run_folder(spark, "score_external_models")

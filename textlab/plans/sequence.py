@@ -45,6 +45,13 @@ def truncation_report(spark: SparkSession, folder: str) -> DataFrame:
     return W.truncation_report(t.join(m, "essay_id"), max_length=MAX_LENGTH)
 
 
+def token_length_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and quartiles of untruncated subword lengths per saved split and class, to choose the limit from."""
+    joined = tokens(spark, folder, keep=("label",)).join(C.manifest(spark, folder).select("essay_id", "split"), "essay_id")
+    quartiles = [F.percentile("full_length", q).alias(name) for name, q in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))]
+    return joined.groupBy("split", "label").agg(F.count(F.lit(1)).alias("documents"), F.avg("full_length").alias("mean"), *quartiles)
+
+
 def score_sequences(spark: SparkSession, folder: str, batch_size: int = 8) -> DataFrame:
     """A sequence model run over the tokenized essays in padded batches: logits per essay.
 
