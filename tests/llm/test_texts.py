@@ -1,5 +1,6 @@
 """Duplicates, repeated passages, leaks, languages and fingerprints against brute force and made-up cases."""
 
+import random
 import re
 from itertools import combinations
 
@@ -86,6 +87,23 @@ def test_leaks_are_found_however_edits_are_spread(spark, copies):
     assert {i // 100 for i, score in scores.items() if score >= 0.5} == {0, 1, 2, 4, 5, 7}
 
 
+def test_leaks_equal_aligning_every_item_with_every_document(spark):
+    draw = random.Random(5)
+    words = [f"w{int(draw.paretovariate(0.7)) % 60}" for _ in range(4000)]
+    docs = [(i, " ".join(words[40 * i : 40 * i + 40])) for i in range(100)]
+    items = [(i, " ".join(w for w in words[97 * i : 97 * i + draw.randint(1, 25)] if draw.random() < 0.8)) for i in range(40)]
+    for least_words in (0, contamination.LEAST_WORDS):
+        got = contamination.find_leaks(spark, spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), least_words=least_words)
+        expected = {}
+        for i, text in docs:
+            for j, item in items:
+                if item:
+                    score, _ = contamination.alignment_score(np.array(item.split()), np.array(text.split()))
+                    if score >= 0.5 and score * len(item.split()) >= least_words:
+                        expected[i, j] = score
+        assert {(r.doc_id, r.item_id): r.score for r in got.collect()} == pytest.approx(expected)
+
+
 def test_languages_by_profile(spark):
     made = {"aa": "bado ke lumi tras", "bb": "xyl wroq vunt ziep"}
     rows = [(10 * n + k, " ".join(reversed(text.split())) + " " + text * (k + 1), lang) for n, (lang, text) in enumerate(made.items()) for k in range(5)]
