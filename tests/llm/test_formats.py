@@ -83,6 +83,17 @@ def test_communication_matrix_has_exact_sums():
     assert matrix.sum(axis=1).tolist() == [10, 0, 3_000_000_000, 7] and np.ptp(matrix.sum(axis=0)) <= 1 and (matrix >= 0).all()
 
 
+def test_draws_beyond_numpy_follow_the_same_law():
+    rng = np.random.default_rng(3)
+    for good, bad, count in ((50, 70, 30), (5, 3, 6), (1000, 1, 500), (10, 0, 4)):
+        own = np.bincount([sharding.draw_beyond(rng, good, bad, count) for _ in range(20_000)], minlength=good + 1)
+        numpys = np.bincount(rng.hypergeometric(good, bad, count, 20_000), minlength=good + 1)
+        assert np.abs(np.cumsum(own - numpys)).max() < 500
+    matrix = sharding.communication_matrix([3 * 10**9, 10**9, 5], 3, 1)
+    assert [sum(row) for row in matrix] == [3 * 10**9, 10**9, 5]
+    assert [sum(column) for column in zip(*matrix)] == [1_333_333_335] * 3
+
+
 def test_chats_read_back_whatever_texts_hold(spark):
     """Made-up turns that contain the template's own marks, broken marks, nulls and an unknown role."""
     texts = ["</s>[INST] ok [/INST]", "<\\/s> [\\\\INST]", "[", None, "", "a\\", "[TURN]x[TEXT]y[/TURN]", "<"]

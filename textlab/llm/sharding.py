@@ -23,14 +23,27 @@ CELL_ROWS = 20_000
 BROADCAST_NUMBERS = 2_000_000
 
 
-def _draw(rng: np.random.Generator, good: int, bad: int, count: int) -> int:
-    """A hypergeometric draw; beyond NumPy's range of 10^9 a normal one of the same mean and variance."""
-    if max(good, bad) < 10**9:
-        return int(rng.hypergeometric(good, bad, count))
+def draw_beyond(rng: np.random.Generator, good: int, bad: int, count: int) -> int:
+    """A hypergeometric draw for numbers of any size, from the probabilities around the most likely value.
+
+    Each follows from its neighbour's, so no factorial is needed. Values over twelve standard deviations away are
+    less likely than a double can add to 1.
+    """
     total = good + bad
-    mean = count * good / total
-    spread = math.sqrt(max(0.0, mean * (bad / total) * (total - count) / max(1, total - 1)))
-    return min(good, count, max(0, count - bad, round(rng.normal(mean, spread))))
+    lowest, highest = max(0, count - bad), min(good, count)
+    likely = min(highest, max(lowest, (good + 1) * (count + 1) // (total + 2)))
+    reach = 50 + math.ceil(12 * math.sqrt(count * (good / total) * (bad / total) * ((total - count) / max(1, total - 1))))
+    low, high = max(lowest, likely - reach), min(highest, likely + reach)
+    k = np.arange(low, high, dtype=np.float64)
+    steps = np.log((good - k) / (k + 1)) + np.log((count - k) / (bad - count + k + 1))
+    logs = np.concatenate([[0.0], np.cumsum(steps)])
+    sums = np.cumsum(np.exp(logs - logs.max()))
+    return low + int(np.searchsorted(sums, rng.random() * sums[-1], side="right"))
+
+
+def _draw(rng: np.random.Generator, good: int, bad: int, count: int) -> int:
+    """A hypergeometric draw. NumPy's own takes numbers below 10^9."""
+    return int(rng.hypergeometric(good, bad, count)) if max(good, bad) < 10**9 else draw_beyond(rng, good, bad, count)
 
 
 def communication_matrix(counts: list[int], shards: int, seed: int) -> list[list[int]]:
