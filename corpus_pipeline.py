@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlab.llm import byte_bpe, contamination, language, near_duplicates, repeats
-from textlab.llm.common import stored, tokenizer_file
+from textlab.llm.common import small_batches, stored, tokenizer_file
 from textlab.sources.tables import read_table
 
 
@@ -35,6 +35,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str, languages:
     A document without a label in ``lang`` gets the language found. Where no document has a label, all count as
     one language that stays unnamed.
     """
+    small_batches(spark)
     profiles = language.fit_profiles(docs)
     predicted = language.predict_language(_with_rest(docs), profiles or {"": [0]}, carry=("text", "rest"))
     kept = predicted.where(F.col("lang_pred").isin(*languages) if languages else F.col("lang_pred") != language.UNKNOWN)
@@ -44,6 +45,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str, languages:
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
+    small_batches(spark)
     groups = near_duplicates.near_duplicate_groups(spark, docs, COPY_PERCENT)
     return _without(spark, docs, groups.where(~F.col("kept")), "near_duplicates")
 
@@ -53,6 +55,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     A character cut in two goes as a whole.
     """
+    small_batches(spark)
     cut = repeats.cut_repeats(spark, _with_rest(docs), ("rest",), whole_characters=True, keep_first=True)
     text = F.col("kept").cast("string")
     return _restored(cut, docs.columns, text=text, n_chars=F.length(text).cast("long"))
@@ -60,12 +63,14 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
+    small_batches(spark)
     leaks = contamination.find_leaks(spark, docs, read_table(spark, sf_dir, "benchmark"))
     return _without(spark, docs, leaks.distinct(), "leaks")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document, as little-endian unsigned 32-bit integers, and their number."""
+    small_batches(spark)
     encoded = byte_bpe.encode_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
