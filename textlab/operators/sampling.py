@@ -57,21 +57,21 @@ def largest_remainder(take: int, counts: dict[int, int]) -> dict[int, int]:
     return base
 
 
-def train_test_quotas(counts: dict[int, int], test_size: float = 0.2) -> dict[int, list[int]]:
-    """Per class ``[train]`` quota; the rest of each class is test."""
+def train_test_quotas(counts: dict[int, int], test_size: float = 0.2, least: int = 2) -> dict[int, list[int]]:
+    """Per class ``[train]`` quota; the rest of each class is test. A class below ``least`` rows is an error."""
     for c, k in counts.items():
-        if k < 2:
-            raise SplitError(f"class {c} has {k} rows; each class needs at least two")
+        if k < least:
+            raise SplitError(f"class {c} has {k} rows; each class needs at least {least}")
     n = sum(counts.values())
     train = largest_remainder(n - ceil_fraction(test_size, n), counts)
     return {c: [train[c]] for c in counts}
 
 
 def three_way_quotas(
-    counts: dict[int, int], holdout: float = 0.2, test_share: float = 0.5
+    counts: dict[int, int], holdout: float = 0.2, test_share: float = 0.5, least: int = 2
 ) -> dict[int, list[int]]:
     """Per class ``[train, train + validation]`` cut points; the rest is test."""
-    first = train_test_quotas(counts, holdout)
+    first = train_test_quotas(counts, holdout, least)
     held = {c: counts[c] - first[c][0] for c in counts}
     h = sum(held.values())
     val = largest_remainder(h - ceil_fraction(test_share, h), held)
@@ -173,6 +173,24 @@ def three_way_split(
     return assign_parts(df, id_col, label_col, lambda n: three_way_quotas(n, holdout, test_share), [TRAIN, VALIDATION, TEST], seed, "split")
 
 
+def extend_split(keys: DataFrame, manifest: DataFrame, seed: int = 42) -> DataFrame:
+    """Add new rows to a saved split: ``essay_id, label, split, is_new``.
+
+    ``keys`` holds ``essay_id, label, _key`` of all usable rows, ``_key`` being equal for
+    equal texts; ``manifest`` holds ``essay_id, split``. Rows in the manifest keep their split.
+    A new row is left out if an old one or a new one with a lower id has its text. The rest are
+    split 80/10/10 by class, counted over them alone, so a class may have a single row.
+    """
+    placed = keys.join(manifest.select("essay_id", "split"), "essay_id", "left").checkpoint()
+    old = placed.where(F.col("split").isNotNull())
+    texts = placed.groupBy("_key").agg(
+        F.count("split").alias("_old"), F.min("essay_id").alias("essay_id"), F.min_by("label", "essay_id").alias("label"))
+    new = texts.where(F.col("_old") == 0).select("essay_id", "label")
+    parts = assign_parts(new, "essay_id", "label", lambda n: three_way_quotas(n, least=1), [TRAIN, VALIDATION, TEST], seed, "split")
+    columns = ["essay_id", "label", "split"]
+    return old.select(*columns, F.lit(False).alias("is_new")).unionByName(parts.select(*columns, F.lit(True).alias("is_new")))
+
+
 def stratified_subset(
     df: DataFrame, n: int, id_col: str = "essay_id", label_col: str = "label", seed: int = 42
 ) -> DataFrame:

@@ -4,8 +4,8 @@
 built once per task, rows are grouped into batches and padded to each batch's
 longest row, and the model's outputs come back as an array column.
 
-``fit_head`` trains a two-class softmax head on a vector column by mini-batch
-SGD. Rows are split into shards by a seeded hash; every epoch each shard runs
+``fit_heads`` trains two-class softmax heads on a vector column by mini-batch
+SGD, one for each run of settings. Rows are split into shards by a seeded hash; every epoch each shard runs
 SGD from the current weights in ``applyInPandas`` and the shard weights are
 averaged by row count (parameter averaging, Zinkevich et al. 2010). Only
 model-sized arrays reach the driver. The shard count grows with the rows, so
@@ -80,6 +80,17 @@ def mean_pool_model(vocab_size: int, dim: int = 24, seed: int = 42) -> Callable:
     return make
 
 
+# Rows that one task trains on before weights are averaged.
+SHARD_ROWS = 2_000
+
+
+@dataclass(frozen=True)
+class HeadSettings:
+    learning_rate: float
+    batch_size: int
+    epochs: int
+
+
 @dataclass
 class HeadModel:
     """Softmax head: logits = x @ W + b, W of shape (dim, 2)."""
@@ -131,85 +142,97 @@ def _sgd_shard(pdf: pd.DataFrame, w: np.ndarray, b: np.ndarray, lr: float, batch
     return w, b, total
 
 
-def _epoch_runner(w: np.ndarray, b: np.ndarray, lr: float, batch_size: int):
-    """One epoch of SGD on a shard from the given start weights."""
+def _epoch_runner(heads: dict[int, tuple[HeadModel, HeadSettings]]):
+    """One epoch of SGD for one run on one shard, from the run's start weights."""
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        nw, nb, loss = _sgd_shard(pdf, w, b, lr, batch_size)
-        return pd.DataFrame({"rows": [len(pdf)], "loss": [loss], "w": [nw.ravel().tolist()], "b": [nb.tolist()]})
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        start, settings = heads[int(key[0])]
+        w, b, loss = _sgd_shard(pdf, start.weights, start.bias, settings.learning_rate, settings.batch_size)
+        return pd.DataFrame({"_run": [key[0]], "rows": [len(pdf)], "loss": [loss], "w": [w.ravel().tolist()], "b": [b.tolist()]})
 
     return run
 
 
-def _validate(model: HeadModel, validation: DataFrame) -> dict:
-    """Validation metrics and mean cross-entropy of one set of weights, in one Spark job."""
+def _validate(models: dict[int, HeadModel], validation: DataFrame) -> dict[int, dict]:
+    """Validation metrics and mean cross-entropy of each run's weights, in one pass over the rows."""
     from textlab.functions import logits as L
 
-    pred = model.predict(validation.where(F.col("features").isNotNull()))
+    scored = F.array(*[F.struct(F.lit(i).alias("_run"), m.logits_column().alias("logits")) for i, m in models.items()])
+    pred = validation.where(F.col("features").isNotNull()).select("label", F.explode(scored).alias("_s")).select("label", "_s.*")
     y, p = F.col("label"), F.col("prediction")
-    row = pred.agg(
+    rows = pred.withColumn("prediction", L.predicted_class("logits")).groupBy("_run").agg(
         F.count_if((y == 1) & (p == 1)).alias("tp"),
         F.count_if((y == 0) & (p == 1)).alias("fp"),
         F.count_if((y == 1) & (p == 0)).alias("fn"),
         F.count_if((y == 0) & (p == 0)).alias("tn"),
         F.avg(L.cross_entropy("logits", "label")).alias("eval_loss"),
-    ).select(*M.metric_columns(), "eval_loss").first()
-    return {k: row[k] for k in (*M.METRICS, "eval_loss")}
+    ).select("_run", *M.metric_columns(), "eval_loss").collect()
+    nothing = dict.fromkeys(M.METRICS, 0.0) | {"eval_loss": None}
+    return dict.fromkeys(models, nothing) | {r["_run"]: {k: r[k] for k in nothing} for r in rows}
 
 
-def fit_head(
+def fit_heads(
     train: DataFrame,
-    learning_rate: float,
-    batch_size: int,
-    epochs: int,
+    settings: dict[str, HeadSettings],
     seed: int = 42,
     validation: DataFrame | None = None,
-    shard_rows: int = 20_000,
+    shard_rows: int = SHARD_ROWS,
     id_col: str = "essay_id",
     keep_best: bool = True,
-) -> tuple[HeadModel, list[dict]]:
-    """Train the head; returns the chosen weights and one history row per epoch.
+) -> dict[str, tuple[HeadModel, list[dict]]]:
+    """Train one head per named run on the same rows; each run's weights and one history row per epoch.
 
-    With ``validation`` and ``keep_best`` the epoch with the best validation F1
+    An epoch of all runs is one job, in which every run trains on every shard in
+    a group of its own. With ``validation`` and ``keep_best`` the epoch with the best validation F1
     is kept (the first on a tie); otherwise the last epoch. Shards of about
     ``shard_rows`` rows are trained apart and averaged after each epoch, so the
-    result depends on the rows and settings, not on the cluster's cores.
+    result depends on the rows and settings, not on the cluster's cores or on the other runs.
     """
-    spark = train.sparkSession
+    if not settings:
+        return {}
+    names = list(settings)
     rows = train.select(id_col, "features", "label").where(F.col("features").isNotNull())
     n = rows.count()
     dim = len(rows.select("features").first()[0]) if n else 0
     shards = max(1, math.ceil(n / shard_rows))
     sharded = (
         rows.withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(shards)).cast("int"))
-        .repartition(shards, "_shard")
+        .withColumn("_run", F.explode(F.sequence(F.lit(0), F.lit(len(names) - 1))))
+        .repartition(shards * len(names), "_run", "_shard")
         .checkpoint()
     )
-    rng = np.random.default_rng(seed)
-    w = rng.normal(scale=0.01, size=(dim, 2))
-    b = np.zeros(2)
-    history: list[dict] = []
-    best = None
-    for epoch in range(1, epochs + 1):
-        epoch_rows = sharded.withColumn("_order", shuffle_key(id_col, seed, f"epoch{epoch}"))
-        parts = epoch_rows.groupBy("_shard").applyInPandas(
-            _epoch_runner(w, b, learning_rate, batch_size), "rows long, loss double, w array<double>, b array<double>"
+    start = HeadModel(np.random.default_rng(seed).normal(scale=0.01, size=(dim, 2)), np.zeros(2))
+    models = dict.fromkeys(range(len(names)), start)
+    best: dict[int, tuple[float, HeadModel]] = {}
+    history: dict[int, list[dict]] = {i: [] for i in models}
+    for epoch in range(1, max(s.epochs for s in settings.values()) + 1):
+        active = {i: (models[i], settings[name]) for i, name in enumerate(names) if settings[name].epochs >= epoch}
+        epoch_rows = sharded.where(F.col("_run").isin(*active)).withColumn("_order", shuffle_key(id_col, seed, f"epoch{epoch}"))
+        parts = epoch_rows.groupBy("_run", "_shard").applyInPandas(
+            _epoch_runner(active), "_run int, rows long, loss double, w array<double>, b array<double>"
         )
-        # Summed in Spark, so that the driver gets one set of weights however many shards there are.
-        places = parts.select("rows", F.posexplode(F.concat("w", "b", F.array("loss"))).alias("place", "value"))
+        # Summed in Spark, so that the driver gets one set of weights a run however many shards there are.
+        places = parts.select("_run", "rows", F.posexplode(F.concat("w", "b", F.array("loss"))).alias("place", "value"))
         weight = F.when(F.col("place") < 2 * dim + 2, F.col("rows")).otherwise(1)
-        sums = places.groupBy("place").agg(F.sum(F.col("value") * weight).alias("value"), F.sum("rows").alias("rows")).orderBy("place").collect()
-        means = np.array([s["value"] / s["rows"] for s in sums])
-        w, b = means[: 2 * dim].reshape(dim, 2), means[2 * dim : -1]
-        record = {"epoch": epoch, "train_loss": float(means[-1])}
-        model = HeadModel(w, b)
+        sums = places.groupBy("_run", "place").agg((F.sum(F.col("value") * weight) / F.sum("rows")).alias("mean"))
+        means: dict[int, list[float]] = {i: [] for i in active}
+        for r in sums.orderBy("_run", "place").collect():
+            means[r["_run"]].append(r["mean"])
+        for i, values in means.items():
+            if values:
+                models[i] = HeadModel(np.array(values[: 2 * dim]).reshape(dim, 2), np.array(values[2 * dim : -1]))
+            history[i].append({"epoch": epoch, "train_loss": values[-1] if values else None})
         if validation is not None:
-            record.update(_validate(model, validation))
-            if best is None or record["f1"] > best[0]:
-                best = (record["f1"], model)
-        history.append(record)
-    chosen = best[1] if (best is not None and keep_best) else HeadModel(w, b)
-    return chosen, history
+            for i, measured in _validate({i: models[i] for i in active}, validation).items():
+                history[i][-1].update(measured)
+                if i not in best or measured["f1"] > best[i][0]:
+                    best[i] = (measured["f1"], models[i])
+    return {name: (best[i][1] if keep_best and i in best else models[i], history[i]) for i, name in enumerate(names)}
+
+
+def fit_head(train: DataFrame, learning_rate: float, batch_size: int, epochs: int, **options) -> tuple[HeadModel, list[dict]]:
+    """Train a single head; ``options`` as for ``fit_heads``."""
+    return fit_heads(train, {"head": HeadSettings(learning_rate, batch_size, epochs)}, **options)["head"]
 
 
 ship_by_value(__name__)

@@ -163,6 +163,17 @@ def apply_split_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return C.usable(spark, folder).join(m, "essay_id").select("essay_id", "label", "manifest_label", "split")
 
 
+def extend_split_manifest(spark: SparkSession, folder: str, out: str | None = None, seed: int = 42) -> DataFrame:
+    """Add essays that arrived after the saved split to its manifest, written under ``out``.
+
+    Old essays keep their split. A new essay whose clean text is known already is left out,
+    so no text gets into two splits.
+    """
+    path = f"{out or run_folder(spark, 'extend_split_manifest')}/manifest"
+    S.extend_split(P.clean_keys(C.clean_corpus(spark, folder)), C.manifest(spark, folder), seed).write.parquet(path)
+    return spark.read.schema("essay_id long, label int, split string, is_new boolean").parquet(path)
+
+
 def resume_from_manifest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rebuild prepared splits from the saved manifest instead of splitting again.
 

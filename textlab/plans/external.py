@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from textlab.operators import errors as X
 from textlab.operators import metrics as M
+from textlab.operators import model_pairs
 from textlab.plans import common as C
 from textlab.session import run_folder
 from textlab.sources import files
-from textlab.sources.tables import read_table
+from textlab.sources.tables import collect_small, read_table
 
 PREDICTION_SCHEMA = "essay_id bigint, true_label int, prediction int, probability double, model string"
 METRICS_SCHEMA = "model string, accuracy double, precision double, recall double, f1 double, loss double"
@@ -201,3 +202,19 @@ def compare_all_models(spark: SparkSession, folder: str) -> DataFrame:
     table = table.select("model", "accuracy", "precision", "recall", "f1", "rank").checkpoint()
     files.write_report(table, f"{out}/model_comparison")
     return table
+
+
+def compare_model_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every two models, classic or external, on the saved test essays that both have scored.
+
+    An external model with conflicting predictions for an essay has not scored it.
+    """
+    from textlab.plans.classic import MODELS, classic_predictions
+
+    external = predictions(spark, folder).groupBy("model", "essay_id").agg(
+        F.min("prediction").alias("prediction"), F.max("prediction").alias("_other")).where("prediction = _other")
+    labels = C.test_rows(spark, folder).select("essay_id", "label")
+    classic = classic_predictions(spark, folder).select("model", "essay_id", "prediction", F.col("true_label").alias("label"))
+    both = classic.unionByName(external.drop("_other").join(labels, "essay_id")).checkpoint()
+    names = [r.model for r in collect_small(scores(spark, folder).select("model").distinct(), limit=1_000)]
+    return model_pairs.compare_pairs(both, [*MODELS, *names])

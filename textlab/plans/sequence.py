@@ -113,12 +113,10 @@ def run_head_experiments(
 
 def _experiments(spark: SparkSession, folder: str, v: DataFrame, train_rows: int, validation_rows: int) -> DataFrame:
     train, val = _subsets(v, train_rows, validation_rows)
-    rows = []
-    for r in _runs(spark, folder):
-        _, hist = Q.fit_head(train, r.learning_rate, r.batch_size, r.epochs, validation=val, keep_best=False)
-        last = hist[-1]
-        rows.append((r.run, float(r.learning_rate), int(r.batch_size), int(r.epochs),
-                     *[float(last[k]) for k in M.METRICS], float(last["eval_loss"])))
+    runs = {r.run: Q.HeadSettings(float(r.learning_rate), int(r.batch_size), int(r.epochs)) for r in _runs(spark, folder)}
+    fitted = Q.fit_heads(train, runs, validation=val, keep_best=False)
+    rows = [(name, s.learning_rate, s.batch_size, s.epochs, *[fitted[name][1][-1][k] for k in (*M.METRICS, "eval_loss")])
+            for name, s in runs.items()]
     table = spark.createDataFrame(
         rows, "run string, learning_rate double, batch_size int, epochs int, accuracy double, precision double, "
               "recall double, f1 double, eval_loss double",
@@ -135,27 +133,34 @@ def tune_encoder_head(
     return table
 
 
-def _refit(spark: SparkSession, folder: str):
+def _refit(spark: SparkSession, folder: str, train_rows: int, validation_rows: int):
     v = vectors(spark, folder).checkpoint()
-    best = _experiments(spark, folder, v, TRAIN_SUBSET, VALIDATION_SUBSET).where(F.col("rank") == 1).first()
+    best = _experiments(spark, folder, v, train_rows, validation_rows).where(F.col("rank") == 1).first()
     train, val = v.where(F.col("split") == "train"), v.where(F.col("split") == "validation")
     model, history = Q.fit_head(train, best.learning_rate, best.batch_size, best.epochs, validation=val)
     return v, best, model, history
 
 
-def refit_best_head(spark: SparkSession, folder: str) -> DataFrame:
-    """Refit the top run on all training vectors, validating each epoch; the kept epoch is flagged."""
-    _, best, _, history = _refit(spark, folder)
+def refit_best_head(
+    spark: SparkSession, folder: str, train_rows: int = TRAIN_SUBSET, validation_rows: int = VALIDATION_SUBSET
+) -> DataFrame:
+    """Refit the top run on all training vectors, validating each epoch; the kept epoch is flagged.
+
+    Runs are compared on subsets of ``train_rows`` and ``validation_rows`` rows first.
+    """
+    _, best, _, history = _refit(spark, folder, train_rows, validation_rows)
     kept = max(history, key=lambda h: (h["f1"], -h["epoch"]))["epoch"]
     return _history(spark, history).withColumn("run", F.lit(best.run)).withColumn(
         "kept", F.col("epoch") == F.lit(kept)
     )
 
 
-def refit_and_test_encoder_head(spark: SparkSession, folder: str) -> DataFrame:
+def refit_and_test_encoder_head(
+    spark: SparkSession, folder: str, train_rows: int = TRAIN_SUBSET, validation_rows: int = VALIDATION_SUBSET
+) -> DataFrame:
     """Refit the best run, test once on the saved test vectors, save model and predictions."""
     out = run_folder(spark, "refit_and_test_encoder_head")
-    v, best, model, _ = _refit(spark, folder)
+    v, best, model, _ = _refit(spark, folder, train_rows, validation_rows)
     weights = [(int(i), int(k), float(model.weights[i, k])) for i in range(model.weights.shape[0]) for k in range(2)]
     weights += [(-1, k, float(model.bias[k])) for k in range(2)]
     spark.createDataFrame(weights, "dim int, class int, weight double").coalesce(1).write.parquet(f"{out}/head")
