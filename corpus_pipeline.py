@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlab.llm import byte_bpe, contamination, language, near_duplicates, repeats
-from textlab.llm.common import small_batches, stored, tokenizer_file
+from textlab.llm.common import stored, tokenizer_file
+from textlab.session import small_batches
 from textlab.sources.tables import read_table
 
 

@@ -10,21 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from textlab.session import run_folder
 
 
-# Rows of text that go to a Python worker at once.
-BATCH_ROWS = 1_000
-
-
-def small_batches(spark: SparkSession) -> None:
-    """Make the session hand rows to Python in batches of at most ``BATCH_ROWS``; a smaller setting stays.
-
-    Each batch is held several times, in the JVM and in the worker, so that long batches of whole texts
-    take most of the memory that an executor has beside its heap.
-    """
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
-        spark.conf.set(setting, BATCH_ROWS)
-
-
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
