@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from textlab.operators import linear as LM
+from textlab.operators import optim
 from textlab.operators.optim import fit_linear, pack_rows
 
 
@@ -94,6 +95,38 @@ def test_one_partition_gives_several_blocks(spark):
     blocks.unpersist()
 
 
+def test_a_hard_problem_needs_few_passes():
+    """Curvatures from 1 to 10,000, as many training rows give: a search that remembers 30 steps takes about 700 passes."""
+    curvature, target = np.logspace(0, 4, 60), np.linspace(-1.0, 1.0, 60)
+    search, passes = optim.lbfgs(np.zeros(60), gtol=1e-6), 1
+    x = next(search)
+    with pytest.raises(StopIteration) as end:
+        while True:
+            x = search.send((0.5 * (curvature * (x - target)).dot(x - target), curvature * (x - target)))
+            passes += 1
+    assert np.max(np.abs(end.value.value[0] - target)) < 1e-5
+    assert passes < 500
+
+
+def test_many_searches_share_the_drivers_memory():
+    for features, searches in ((50_000, 1), (60_000, 16), (2_000_000, 1)):
+        steps = optim.steps_kept(features, searches)
+        assert steps == 10 or 16 * steps * (features + 1) * searches <= optim.HISTORY_BYTES
+
+
+@pytest.mark.parametrize("direct", [0, 10**9])
+def test_sums_are_the_same_by_either_way(spark, monkeypatch, direct):
+    """Ten partitions, some empty; large sums are added up by executors, small ones on the driver."""
+    monkeypatch.setattr(optim, "DIRECT_BYTES", direct)
+    rows = [(i, i % 2, [i % 7], [float(i)]) for i in range(6)] + [(6, 1, [], [])]
+    df = spark.createDataFrame(rows, "essay_id long, label int, indices array<int>, values array<double>").repartition(10)
+    blocks = pack_rows(df)
+    got = optim.sum_blocks(blocks, lambda b: {"a": (b.value.sum(), np.bincount(b.feature, b.value, 7)), "b": (np.ones((2, 3)) * len(b.y),)}, 14)
+    assert got["a"][0] == 15.0 and got["a"][1].tolist() == [0.0, 1.0, 2.0, 3.0, 4.0, 5.0, 0.0]
+    assert got["b"][0].tolist() == [[7.0] * 3] * 2
+    blocks.unpersist()
+
+
 def _training(spark):
     docs = spark.createDataFrame(
         [
