@@ -108,6 +108,17 @@ def test_a_hard_problem_needs_few_passes():
     assert passes < 500
 
 
+def test_svm_reads_all_rows_few_times(spark, monkeypatch):
+    """A heavy loss, as many rows give: steps from gradients alone read all rows over 50 times."""
+    x, y = _problem(n=400, d=60)
+    blocks, passes, add_up = pack_rows(_vectors(spark, x, y)), [], optim.sum_blocks
+    monkeypatch.setattr(optim, "sum_blocks", lambda rows, *args: (passes.append(rows is blocks), add_up(rows, *args))[1])
+    found = optim.fit_problems(blocks, 60, [LM.svm_problem(C=100.0)])[0]
+    blocks.unpersist()
+    assert found.gradient_norm <= 1e-6
+    assert sum(passes) <= 25
+
+
 def test_many_searches_share_the_drivers_memory():
     for features, searches in ((50_000, 1), (60_000, 16), (2_000_000, 1)):
         steps = optim.steps_kept(features, searches)
