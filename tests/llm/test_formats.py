@@ -34,6 +34,23 @@ def test_byte_bpe_equals_merging_by_rank(spark, odd_docs, odd_rows, no_docs):
     assert byte_bpe.encode_texts(no_docs, path).count() == 0
 
 
+def test_byte_bpe_encodes_equal_words_of_many_texts_once(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "SLICE_BYTES", 40)
+    monkeypatch.setattr(byte_bpe, "WORDS_AT_ONCE", 3)
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    ours = byte_bpe.ByteBpe(ranks, byte_bpe.token_halves(ranks))
+    texts = [*made_up_texts(300), None, "", " ", "one  two"]
+    expected = [ours.encode(text or "") for text in texts]
+    assert ours.encode_all(pa.array(texts, pa.string())).to_pylist() == expected
+    assert ours.encode_all(pa.array([], pa.string())).to_pylist() == []
+    ours.piece_ids.clear()
+    ours.piece_ids.limit = 1
+    covered, cover = [], ours.cover
+    ours.cover = lambda piece: covered.append(piece) or cover(piece)
+    ours.encode_all(pa.array(["a qwertz asdfgh yxcvbn"] * 50))
+    assert sorted(p for p in covered if len(p) > 2) == [b" asdfgh", b" qwertz", b" yxcvbn"]
+
+
 def test_word_encoder_equals_the_tokenizer():
     from tokenizers import Tokenizer
 

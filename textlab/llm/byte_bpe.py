@@ -10,10 +10,11 @@ Tokens are found with an Aho-Corasick automaton over strings whose characters st
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,9 @@ from textlab.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space as Unicode defines it; the separators U+001C to U+001F are none.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# Bytes of text or ids that a task joins at once, or one row that has more; and the words it encodes at once.
+SLICE_BYTES = 4_000_000
+WORDS_AT_ONCE = 20_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -59,8 +63,6 @@ class ByteBpe:
     """Encoder and decoder of one vocabulary. Ids come as little-endian unsigned 32-bit integers."""
 
     def __init__(self, ranks: dict[bytes, int], halves: dict[bytes, tuple[bytes, bytes]], pattern: str = SPLIT_PATTERN):
-        import re
-
         import ahocorasick
         import regex
 
@@ -72,12 +74,10 @@ class ByteBpe:
             self.automaton.add_word(token.decode("latin-1"), token)
         self.automaton.make_automaton()
         self.pieces = regex.compile(pattern.replace(r"[^\s", f"[^{SPACE}").replace(r"\S", f"[^{SPACE}]").replace(r"\s", f"[{SPACE}]")).findall
-        self.double_space = re.compile(f"[{SPACE}]{{2}}").search
-        # An entry takes 150 to 250 bytes, so all caches together stay under 120 MB.
+        # An entry takes 150 to 250 bytes, so all caches together stay under 100 MB.
         self.fits = Memo(self._fits, 250_000)
         self.shorter = Memo(self._shorter, 60_000)
-        self.piece_ids = Memo(lambda piece: self._ids(piece.encode()), 100_000)
-        self.after_space = Memo(lambda word: self._chunk(" " + word), 100_000)
+        self.piece_ids = Memo(lambda piece: b"".join(map(self.id_bytes.__getitem__, self.cover(piece.encode()))), 100_000)
 
     def _edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
         """The tokens that stand at one edge while ``token`` is made, with the rank that absorbs each."""
@@ -105,20 +105,20 @@ class ByteBpe:
 
     def cover(self, piece: bytes) -> list[bytes]:
         """The tokens of one piece."""
-        if piece in self.ranks:
-            return [piece]
         text, fits = piece.decode("latin-1"), self.fits
         found = [token for _, token in self.automaton.iter_long(text)]
-        if all(map(fits.__getitem__, zip(found, found[1:]))):
-            return found
-        return self._backtrack(text)
+        for at, pair in enumerate(zip(found, found[1:]), 1):
+            if not fits[pair]:
+                return self._backtrack(text, found[:at], found[at])
+        return found
 
-    def _backtrack(self, text: str) -> list[bytes]:
+    def _backtrack(self, text: str, found: list[bytes], token: bytes | None) -> list[bytes]:
+        """Go on after the tokens ``found``, which fit, with ``token``, the longest that stands there."""
         longest, fits, shorter = self.automaton.iter_long, self.fits, self.shorter
-        found, dead, at, size = [], set(), 0, len(text)
-        token = next(longest(text, 0))[1]
+        dead, at, size = set(), sum(map(len, found)), len(text)
         while at < size:
-            while token and (at + len(token) in dead or found and not fits[found[-1], token]):
+            last = found[-1] if found else None
+            while token and (last and not fits[last, token] or dead and at + len(token) in dead):
                 token = shorter[token]
             if token:
                 found.append(token)
@@ -131,25 +131,57 @@ class ByteBpe:
                 token = shorter[last]
         return found
 
-    def _ids(self, piece: bytes) -> bytes:
-        return b"".join(map(self.id_bytes.__getitem__, self.cover(piece)))
-
     def _chunk(self, chunk: str) -> bytes:
         if chunk[1:].isalpha() and chunk[0] == " ":
             return self.piece_ids[chunk]
         return b"".join(map(self.piece_ids.__getitem__, self.pieces(chunk)))
 
     def encode(self, text: str) -> bytes:
-        """The ids of a whole text. Without double white space, every space starts a piece."""
-        if self.double_space(text):
-            return self._chunk(text)
-        first, *rest = text.split(" ")
-        return self._chunk(first) + b"".join(map(self.after_space.__getitem__, rest))
+        """The ids of a whole text."""
+        return self._chunk(text)
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text. Without double white space, every space starts a piece, so equal words are encoded once."""
+        parts, words = [], []
+        for part in slices(texts.fill_null("")):
+            double = pc.match_substring_regex(part, f"[{SPACE}]{{2}}")
+            whole = pa.array(map(self.encode, part.filter(double).to_pylist()), pa.binary())
+            split = pc.split_pattern(pc.if_else(double, "", part), " ")
+            # The first word of a text has no space before it.
+            first = pa.array(map(self.encode, pc.list_element(split, 0).to_pylist()), pa.binary())
+            parts.append((double, whole, split.offsets.to_numpy(), first))
+            words.append(split.flatten().dictionary_encode())
+        words = pa.chunked_array(words, pa.dictionary(pa.int32(), texts.type)).unify_dictionaries().chunks
+        known = words[0].dictionary if words else pa.array([], texts.type)
+        after_space = [pa.array([self._chunk(" " + word) for word in known.slice(at, WORDS_AT_ONCE).to_pylist()], pa.binary())
+                       for at in range(0, len(known), WORDS_AT_ONCE)]
+        found = [pa.array([], pa.binary())]
+        for (double, whole, bounds, first), coded in zip(parts, words):
+            places = coded.indices.to_numpy().copy()
+            places[bounds[:-1]] = len(known) + np.arange(len(first))
+            found.append(pc.replace_with_mask(joined(pa.concat_arrays([*after_space, first]), places, bounds), double, whole))
+        return pa.concat_arrays(found)
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+def slices(column: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive parts of a column of texts or bytes without nulls, of at most ``SLICE_BYTES`` each."""
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(column).to_numpy(), dtype=np.int64)])
+    first = 0
+    while first < len(column):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + SLICE_BYTES, "right")) - 1)
+        yield column.slice(first, last - first)
+        first = last
+
+
+def joined(values: pa.Array, places: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each row the bytes of ``values`` at its ``places``, one after the other; row i has those from bounds[i] to bounds[i+1]."""
+    _, ends, data = values.take(pa.array(places)).buffers()
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(np.frombuffer(ends, np.int32)[bounds]), data])
+
+
 def encode_texts(df: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Encode each text: ``doc_id``, ``ids`` (binary, little-endian unsigned 32-bit integers).
 
@@ -163,8 +195,7 @@ def encode_texts(df: DataFrame, ranks_path: str, id_column: str = "doc_id", text
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe(ranks, halves)
         for batch in batches:
-            ids = pa.array([bpe.encode(text.as_py() or "") for text in batch["t"]], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["i"], ids], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([batch["i"], bpe.encode_all(batch["t"])], ["doc_id", "ids"])
 
     return df.select(F.col(id_column).alias("i"), F.col(text_column).alias("t")).mapInArrow(encode, schema)
 
@@ -175,10 +206,14 @@ def decode_ids(df: DataFrame, ranks_path: str) -> DataFrame:
     schema = df.select("doc_id", "ids").schema.add("decoded", "binary")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in ranks.items()}
+        tokens = dict(zip(ranks.values(), ranks))
+        by_id = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
         for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, np.frombuffer(ids.as_py(), "<u4").tolist())) for ids in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
+            texts = [pa.array([], pa.binary())]
+            for ids in slices(batch["ids"]):
+                bounds = np.concatenate([[0], np.cumsum(pc.binary_length(ids).to_numpy())]) // 4
+                texts.append(joined(by_id, np.frombuffer(b"".join(ids.to_pylist()), "<u4"), bounds))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.concat_arrays(texts)], ["doc_id", "ids", "decoded"])
 
     return df.select("doc_id", "ids").mapInArrow(decode, schema)
 
