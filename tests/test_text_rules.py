@@ -136,3 +136,14 @@ def test_word_count_matches_python_split_on_odd_whitespace(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(T.word_count("t")).collect()]
     assert got == [len(t.split()) for t in texts]
+
+
+def test_counting_terms_splits_each_text_once(spark, capsys):
+    docs = frame(spark).select("essay_id", T.clean_text("text").alias("clean_text"))
+
+    def splits(df):
+        df.explain()
+        return capsys.readouterr().out.count("regexp_extract_all")
+
+    assert splits(feat.term_counts(docs)) == splits(feat.packed_terms(docs)) > 0
+    assert {r.essay_id for r in feat.term_counts(docs).collect()} == {0, 1, 2, 6, 7, 8, 9}
