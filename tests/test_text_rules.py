@@ -147,3 +147,9 @@ def test_counting_terms_splits_each_text_once(spark, capsys):
 
     assert splits(feat.term_counts(docs)) == splits(feat.packed_terms(docs)) > 0
     assert {r.essay_id for r in feat.term_counts(docs).collect()} == {0, 1, 2, 6, 7, 8, 9}
+
+
+def test_pairs_of_words_need_no_second_split(spark, capsys):
+    docs = frame(spark).select("essay_id", T.clean_text("text").alias("clean_text"))
+    docs.select(T.terms("clean_text", ["the"]).alias("terms")).explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
