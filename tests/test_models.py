@@ -84,6 +84,26 @@ def test_hinge_margins_are_close_to_the_exact_solution(spark):
     assert np.max(np.abs(x @ (res.weights - want[:-1]) + res.intercept - want[-1])) < 0.01
 
 
+def test_hinge_svm_needs_few_passes(spark, monkeypatch):
+    """Steps from gradients alone add up over the rows more than 200 times."""
+    x, y = _problem(n=300, d=40)
+    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1.0)
+    blocks, passes, add_up = pack_rows(_vectors(spark, x, y).coalesce(1)), [], optim.sum_blocks
+    monkeypatch.setattr(optim, "sum_blocks", lambda *args: (passes.append(1), add_up(*args))[1])
+    found, want = optim.fit_hinge(blocks, 40), _exact_hinge(x, y)
+    blocks.unpersist()
+    assert np.max(np.abs(x @ (found.weights - want[:-1]) + found.intercept - want[-1])) < 0.01
+    assert len(passes) <= 150
+
+
+def test_hinge_steps_spread_over_the_cores_end_at_the_same_place(spark, monkeypatch):
+    monkeypatch.setattr(optim, "NONZEROS_PER_STEP", -1)
+    x, y = _problem(n=40, d=5)
+    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1.0)
+    found, want = fit_linear(_vectors(spark, x, y).coalesce(1), 5, "hinge"), _exact_hinge(x, y)
+    assert np.max(np.abs(x @ (found.weights - want[:-1]) + found.intercept - want[-1])) < 0.01
+
+
 def test_one_partition_gives_several_blocks(spark):
     """12 nonzeros at most in a block, and one row with more stands alone."""
     rows = [(i, i % 2, list(range(n)), [float(i)] * n) for i, n in enumerate([5, 5, 5, 0, 20, 3, 3])]
